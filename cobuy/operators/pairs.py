@@ -69,10 +69,21 @@ def basket_pair_rows(
         F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
         *extra_right,
     )
+    # Both sides are hash-partitioned on the join key with an explicit count.
+    # The input is small next to the pairs it generates, and adaptive
+    # execution would otherwise merge its partitions (or stream the join from
+    # a merged side), leaving the quadratic expansion to a handful of tasks.
+    partitions = _shuffle_partitions(purchases)
+    left = left.repartition(partitions, "user_id", "salt")
+    right = right.repartition(partitions, "user_id", "salt")
     pairs = left.join(right, ["user_id", "salt"]).where(F.col("item1") < F.col("item2"))
     return pairs.select("user_id", "item1", "item2", *(["weight1", "weight2"] if weight else []))
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def copurchase_pairs(purchases: DataFrame, chunk: int = DEFAULT_PAIR_CHUNK) -> DataFrame:
     """``item1 < item2`` with ``shared_buyers``, the customers who bought both."""
     return (
