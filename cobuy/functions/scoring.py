@@ -47,6 +47,17 @@ def cosine_of_arrays(a: Column | str, b: Column | str) -> Column:
     )
 
 
+def binary_sparse_cosine(indices1: Column | str, indices2: Column | str) -> Column:
+    """Cosine of two 0/1 vectors stored as arrays of their non-zero positions.
+
+    The dot product is the number of common positions and each norm the
+    square root of the number of positions; the divisor keeps the product of
+    the two square roots, as ``cosine_from_counts`` does.
+    """
+    a, b = _col(indices1), _col(indices2)
+    return cosine_from_counts(F.size(F.array_intersect(a, b)), F.size(a), F.size(b))
+
+
 def percent_rounded_up(hits: Column | str, total: Column | str) -> Column:
     """``hits / total * 100`` as a double, rounded up to two decimals.
 

@@ -107,13 +107,19 @@ def catalog_purchases(tables: ShopTables) -> DataFrame:
     return in_catalog.select("user_id", "product_id")
 
 
-def purchase_history(tables: ShopTables) -> DataFrame:
-    """The clean purchase history: known customers and catalog products only."""
+def purchase_lines(tables: ShopTables) -> DataFrame:
+    """(user_id, product_id) of every order line that yields a purchase,
+    repeats kept: one row per line, orders exported twice counted once."""
     lines = valid_product_lines(tables.lines).join(
         tables.products.select(F.col("pro_id").alias("product_id")), "product_id", "left_semi"
     )
     joined = lines.join(known_customer_orders(tables.orders, tables.customers), "order_id")
-    return joined.select("user_id", "product_id").distinct()
+    return joined.select("user_id", "product_id")
+
+
+def purchase_history(tables: ShopTables) -> DataFrame:
+    """The clean purchase history: known customers and catalog products only."""
+    return purchase_lines(tables).distinct()
 
 
 def purchase_history_of_orders(tables: ShopTables, orders: DataFrame) -> DataFrame:
