@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 from cobuy.operators.summary import scalar_count
 
 
-def customer_index(customers: DataFrame, buckets: int | None = None) -> DataFrame:
-    """``user_id``, ``user_index``: each distinct customer numbered 0..M-1.
+def dense_positions(
+    ids: DataFrame, column: str, position: str, buckets: int | None = None, type_name: str = "bigint"
+) -> DataFrame:
+    """Numbers the distinct values of ``column`` 0..K-1 as ``position``.
 
-    The numbering depends only on the ids and ``buckets``, so recomputing a
-    lost partition gives the same numbers.
+    The numbering depends only on the values and ``buckets``, so recomputing
+    a lost partition gives the same numbers.
     """
     if buckets is None:
-        buckets = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ids = customers.select(F.col("usu_id").alias("user_id")).distinct()
-    bucketed = ids.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+        buckets = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = ids.select(column).distinct()
+    bucketed = distinct.withColumn("bucket", F.pmod(F.xxhash64(column), F.lit(buckets)))
     positioned = bucketed.withColumn(
-        "position", F.row_number().over(Window.partitionBy("bucket").orderBy("user_id")) - 1
+        "in_bucket", F.row_number().over(Window.partitionBy("bucket").orderBy(column)) - 1
     )
     counts = bucketed.groupBy("bucket").agg(F.count("*").alias("size"))
     offsets = counts.select(
@@ -38,10 +40,16 @@ def customer_index(customers: DataFrame, buckets: int | None = None) -> DataFram
     )
     # ``offsets`` has at most ``buckets`` rows, a bound fixed by the caller.
     return positioned.join(F.broadcast(offsets), "bucket").select(
-        "user_id", (F.col("offset") + F.col("position")).cast("bigint").alias("user_index")
+        column, (F.col("offset") + F.col("in_bucket")).cast(type_name).alias(position)
     )
 
 
+def customer_index(customers: DataFrame, buckets: int | None = None) -> DataFrame:
+    """``user_id``, ``user_index``: each distinct customer numbered 0..M-1."""
+    ids = customers.select(F.col("usu_id").alias("user_id"))
+    return dense_positions(ids, "user_id", "user_index", buckets)
+
+
 def indexed_purchases(purchases: DataFrame, index: DataFrame) -> DataFrame:
     """Purchases with the buyer's vector position, keyed by product."""
     return purchases.join(index, "user_id").select("product_id", "user_id", "user_index")
