@@ -1,0 +1,133 @@
+"""Incremental maintenance of the purchase history and the recommendations.
+
+Purchase history: a ``BatchTable`` of (user_id, product_id).  Merging a batch
+of orders appends only the pairs not already stored, so unchanged rows are
+never rewritten, a repeated merge adds nothing, and a stopped merge leaves
+the table as before (its batch folder is not committed).
+
+Recommendations: a ``BatchTable`` of (itemMain, itemRelated, similarity).
+A refresh writes, for every product whose list changed, its complete new
+list (or one row with NULL partner when the list became empty); a reader
+takes each product's rows from the newest batch that mentions it.  Products
+whose list did not change keep their rows untouched, and each product sees
+either all its old rows or all its new ones.
+
+Which lists can change: new purchases change the buyer sets of the products
+bought, so every pair touching such a product gets a new score.  A product's
+list can therefore change only if it was bought in the batch or shares a
+customer with a product that was.  Those lists are recomputed from the whole
+history and compared with the stored ones.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cobuy.functions.scoring import cosine_from_counts
+from cobuy.operators.pairs import basket_pair_rows, product_buyer_counts
+from cobuy.operators.ranking import rank_within
+from cobuy.sources.store import BatchTable
+
+PURCHASE_SCHEMA = "user_id bigint, product_id bigint"
+RECOMMENDATION_SCHEMA = "itemMain bigint, itemRelated bigint, similarity double"
+
+
+def merge_purchases(table: BatchTable, batch_purchases: DataFrame, batch_id: int) -> DataFrame:
+    """Appends the pairs of ``batch_purchases`` not yet stored, as batch
+    ``batch_id``; returns the rows that batch holds after the call."""
+    if not table.has_batch(batch_id):
+        existing = table.read(PURCHASE_SCHEMA, before=batch_id).select("user_id", "product_id")
+        added = batch_purchases.select("user_id", "product_id").distinct().join(
+            existing, ["user_id", "product_id"], "left_anti"
+        )
+        table.append(batch_id, added)
+    return batch_rows(table, batch_id, PURCHASE_SCHEMA)
+
+
+def batch_rows(table: BatchTable, batch_id: int, schema: str) -> DataFrame:
+    """The rows of one committed batch (without the ``batch`` column)."""
+    columns = [c.split()[0] for c in schema.split(",")]
+    return table.read(schema).where(F.col("batch") == batch_id).select(*columns)
+
+
+def stored_purchases(table: BatchTable) -> DataFrame:
+    return table.read(PURCHASE_SCHEMA).select("user_id", "product_id")
+
+
+def current_recommendations(table: BatchTable) -> DataFrame:
+    """Each product's rows from the newest batch that mentions it."""
+    rows = table.read(RECOMMENDATION_SCHEMA)
+    newest = rows.groupBy("itemMain").agg(F.max("batch").alias("batch"))
+    return (
+        rows.join(newest, ["itemMain", "batch"])
+        .where(F.col("itemRelated").isNotNull())
+        .select("itemMain", "itemRelated", "similarity")
+    )
+
+
+def affected_products(purchases: DataFrame, added: DataFrame) -> DataFrame:
+    """Products bought in ``added`` and every product sharing a customer with one."""
+    changed = added.select("product_id").distinct()
+    partners = basket_pair_rows(purchases, from_products=changed).select(F.col("item2").alias("product_id"))
+    return changed.unionByName(partners).distinct()
+
+
+def lists_for(purchases: DataFrame, products: DataFrame, n: int) -> DataFrame:
+    """The top-``n`` lists of ``products`` computed from the whole history."""
+    directed = (
+        basket_pair_rows(purchases, from_products=products)
+        .groupBy(F.col("item1").alias("itemMain"), F.col("item2").alias("itemRelated"))
+        .agg(F.count("*").alias("shared"))
+    )
+    counts = product_buyer_counts(purchases)
+    scored = directed.join(
+        counts.select(F.col("product_id").alias("itemMain"), F.col("buyers").alias("n_main")), "itemMain"
+    ).join(counts.select(F.col("product_id").alias("itemRelated"), F.col("buyers").alias("n_related")), "itemRelated")
+    # IEEE multiplication is commutative, so both directions of a pair get the
+    # very same double as the batch job's (smaller id, larger id) order.
+    sim = cosine_from_counts("shared", "n_main", "n_related")
+    ranked = rank_within(
+        scored.select("itemMain", "itemRelated", sim.alias("similarity")), "itemMain", "similarity", "itemRelated", n
+    )
+    return ranked.select("itemMain", "itemRelated", "similarity")
+
+
+def changed_lists(stored: DataFrame, fresh: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows to publish for ``products`` whose fresh list differs from the stored one.
+
+    A product whose fresh list is empty but had stored rows gets one row with
+    NULL ``itemRelated`` and ``similarity``, which hides its old rows.
+    """
+    scope = products.select(F.col("product_id").alias("itemMain"))
+    old = stored.join(scope, "itemMain", "left_semi").select(
+        "itemMain", "itemRelated", F.col("similarity").alias("old")
+    )
+    new = fresh.select("itemMain", "itemRelated", F.col("similarity").alias("new"))
+    diff = (
+        old.join(new, ["itemMain", "itemRelated"], "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select("itemMain")
+        .distinct()
+    )
+    new_rows = fresh.join(diff, "itemMain", "left_semi")
+    emptied = diff.join(fresh.select("itemMain").distinct(), "itemMain", "left_anti").select(
+        "itemMain", F.lit(None).cast("bigint").alias("itemRelated"), F.lit(None).cast("double").alias("similarity")
+    )
+    return new_rows.unionByName(emptied)
+
+
+def refresh_recommendations(
+    table: BatchTable, purchases: DataFrame, added: DataFrame, batch_id: int, n: int
+) -> None:
+    """Publishes, as batch ``batch_id``, the lists changed by ``added``.
+
+    ``purchases`` is the whole history including ``added``.  Nothing is
+    written when the batch is already committed.
+    """
+    if table.has_batch(batch_id):
+        return
+    affected = affected_products(purchases, added)
+    fresh = lists_for(purchases, affected, n)
+    updates = changed_lists(current_recommendations(table), fresh, affected)
+    table.append(batch_id, updates)

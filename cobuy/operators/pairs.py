@@ -41,6 +41,7 @@ def basket_pair_rows(
     purchases: DataFrame,
     weight: str | None = None,
     chunk: int = DEFAULT_PAIR_CHUNK,
+    from_products: DataFrame | None = None,
 ) -> DataFrame:
     """One row per customer and pair of their products, ``item1 < item2``.
 
@@ -48,6 +49,10 @@ def basket_pair_rows(
     column of ``purchases``, ``weight1`` and ``weight2``.  ``purchases`` must
     hold distinct (user_id, product_id) rows.  Customers with one product
     make no pair and are dropped before the join.
+
+    With ``from_products`` (a frame with ``product_id``) the rows are
+    directed instead: ``item1`` ranges over those products only and
+    ``item2`` over every other product of the same basket.
     """
     sizes = (
         basket_sizes(purchases)
@@ -57,7 +62,10 @@ def basket_pair_rows(
     sized = purchases.join(sizes, "user_id")
     extra_left = [F.col(weight).alias("weight1")] if weight else []
     extra_right = [F.col(weight).alias("weight2")] if weight else []
-    left = sized.select(
+    left_source = sized
+    if from_products is not None:
+        left_source = sized.join(from_products.select("product_id"), "product_id", "left_semi")
+    left = left_source.select(
         "user_id",
         F.col("product_id").alias("item1"),
         F.pmod(F.xxhash64("product_id"), F.col("salts")).cast("int").alias("salt"),
@@ -76,7 +84,8 @@ def basket_pair_rows(
     partitions = _shuffle_partitions(purchases)
     left = left.repartition(partitions, "user_id", "salt")
     right = right.repartition(partitions, "user_id", "salt")
-    pairs = left.join(right, ["user_id", "salt"]).where(F.col("item1") < F.col("item2"))
+    keep = F.col("item1") < F.col("item2") if from_products is None else F.col("item1") != F.col("item2")
+    pairs = left.join(right, ["user_id", "salt"]).where(keep)
     return pairs.select("user_id", "item1", "item2", *(["weight1", "weight2"] if weight else []))
 
 
