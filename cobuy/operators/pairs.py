@@ -42,6 +42,7 @@ def basket_pair_rows(
     weight: str | None = None,
     chunk: int = DEFAULT_PAIR_CHUNK,
     from_products: DataFrame | None = None,
+    from_rows: DataFrame | None = None,
 ) -> DataFrame:
     """One row per customer and pair of their products, ``item1 < item2``.
 
@@ -52,7 +53,9 @@ def basket_pair_rows(
 
     With ``from_products`` (a frame with ``product_id``) the rows are
     directed instead: ``item1`` ranges over those products only and
-    ``item2`` over every other product of the same basket.
+    ``item2`` over every other product of the same basket.  ``from_rows``
+    (user_id, product_id rows of ``purchases``) restricts ``item1`` to those
+    purchases in the same directed way.
     """
     sizes = (
         basket_sizes(purchases)
@@ -65,6 +68,10 @@ def basket_pair_rows(
     left_source = sized
     if from_products is not None:
         left_source = sized.join(from_products.select("product_id"), "product_id", "left_semi")
+    if from_rows is not None:
+        left_source = left_source.join(
+            from_rows.select("user_id", "product_id"), ["user_id", "product_id"], "left_semi"
+        )
     left = left_source.select(
         "user_id",
         F.col("product_id").alias("item1"),
@@ -84,7 +91,8 @@ def basket_pair_rows(
     partitions = _shuffle_partitions(purchases)
     left = left.repartition(partitions, "user_id", "salt")
     right = right.repartition(partitions, "user_id", "salt")
-    keep = F.col("item1") < F.col("item2") if from_products is None else F.col("item1") != F.col("item2")
+    directed = from_products is not None or from_rows is not None
+    keep = F.col("item1") != F.col("item2") if directed else F.col("item1") < F.col("item2")
     pairs = left.join(right, ["user_id", "salt"]).where(keep)
     return pairs.select("user_id", "item1", "item2", *(["weight1", "weight2"] if weight else []))
 
