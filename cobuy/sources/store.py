@@ -11,6 +11,8 @@ marker is an unfinished write and readers ignore it.
   take the union of committed batches.  Writing a batch id that is already
   committed does nothing, so replaying a batch after a failure is harmless.
 
+Every write goes to a folder of its own, so nothing is overwritten.
+
 Nothing here deletes data: superseded versions stay on storage until an
 operator removes them.
 """
@@ -48,12 +50,12 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session.
 
     Jobs keep their tables and streaming progress under it.  It is read from
-    the SparkContext (``setCheckpointDir``) or the ``spark.checkpoint.dir``
-    setting; there is no machine-local fallback.
+    the ``spark.checkpoint.dir`` setting, or else from the SparkContext
+    (``setCheckpointDir``); there is no machine-local fallback.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    directory = spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
+        directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         raise RuntimeError(
             "No shared checkpoint folder: set spark.checkpoint.dir (or call "
@@ -104,7 +106,12 @@ class SnapshotTable:
 
 
 class BatchTable:
-    """An append-only table made of committed ``batch=<id>`` folders."""
+    """An append-only table made of committed batches.
+
+    Batch ``k`` lives in ``batch=<k>/attempt=<unique>``: every write attempt
+    gets a folder of its own, so a stopped attempt's files are never reused
+    or removed, and readers take the first committed attempt of each batch.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -114,25 +121,38 @@ class BatchTable:
     def batch_folder_name(batch_id: int) -> str:
         return f"batch={batch_id}"
 
-    def committed_batches(self) -> list[int]:
-        ids = []
+    def _committed_attempt(self, batch_folder: str) -> str | None:
+        for name in list_children(self.spark, f"{self.root}/{batch_folder}"):
+            path = f"{self.root}/{batch_folder}/{name}"
+            if name.startswith("attempt=") and is_committed(self.spark, path):
+                return path
+        return None
+
+    def committed_paths(self) -> dict[int, str]:
+        """Batch id -> folder of its committed attempt."""
+        paths = {}
         for name in list_children(self.spark, self.root):
-            if name.startswith("batch=") and is_committed(self.spark, f"{self.root}/{name}"):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
+            if name.startswith("batch="):
+                attempt = self._committed_attempt(name)
+                if attempt is not None:
+                    paths[int(name.split("=", 1)[1])] = attempt
+        return paths
+
+    def committed_batches(self) -> list[int]:
+        return sorted(self.committed_paths())
 
     def has_batch(self, batch_id: int) -> bool:
-        return is_committed(self.spark, f"{self.root}/{self.batch_folder_name(batch_id)}")
+        return self._committed_attempt(self.batch_folder_name(batch_id)) is not None
 
     def append(self, batch_id: int, df: DataFrame) -> bool:
         """Writes ``df`` as batch ``batch_id`` unless that batch is committed.
 
-        An unfinished folder left by a stopped attempt is overwritten.
         Returns whether anything was written.
         """
         if self.has_batch(batch_id):
             return False
-        df.write.mode("overwrite").parquet(f"{self.root}/{self.batch_folder_name(batch_id)}")
+        attempt = f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{self.batch_folder_name(batch_id)}/{attempt}")
         return True
 
     def read(self, schema: str | None = None, before: int | None = None) -> DataFrame:
@@ -142,13 +162,13 @@ class BatchTable:
         committed batch an empty frame of ``schema`` (plus ``batch``) is
         returned.
         """
-        ids = [b for b in self.committed_batches() if before is None or b < before]
+        paths = self.committed_paths()
+        ids = sorted(b for b in paths if before is None or b < before)
         if not ids:
             if schema is None:
                 raise FileNotFoundError(f"no committed batch under {self.root}")
             return self.spark.createDataFrame([], f"{schema}, batch bigint")
-        paths = [f"{self.root}/{self.batch_folder_name(b)}" for b in ids]
         reader = self.spark.read.option("basePath", self.root)
         if schema is not None:
-            reader = reader.schema(f"{schema}, batch bigint")
-        return reader.parquet(*paths)
+            reader = reader.schema(f"{schema}, batch bigint, attempt string")
+        return reader.parquet(*[paths[b] for b in ids]).drop("attempt")

@@ -62,7 +62,8 @@ _EVENT_COLUMNS = [
 ]
 
 
-def _event(df: DataFrame, kind: str) -> DataFrame:
+def as_feed_events(df: DataFrame, kind: str) -> DataFrame:
+    """Shapes order or line rows (``kind``) as rows of the common event stream."""
     present = set(df.columns)
     return df.select(
         F.lit(kind).alias("kind"),
@@ -100,7 +101,7 @@ def order_feed_events(
             F.col("_metadata.row_index").alias("line_row"),
         )
     )
-    return _event(orders, "order").unionByName(_event(lines, "line"))
+    return as_feed_events(orders, "order").unionByName(as_feed_events(lines, "line"))
 
 
 @dataclass
