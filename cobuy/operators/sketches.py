@@ -134,15 +134,18 @@ def exact_jaccard(candidates: DataFrame, purchases: DataFrame) -> DataFrame:
 def minhash_similar_products(
     purchases: DataFrame,
     threshold: float = 0.5,
-    bands: int = 20,
-    rows_per_band: int = 2,
+    bands: int = 25,
+    rows_per_band: int = 3,
 ) -> DataFrame:
     """Pairs with buyer-set Jaccard >= ``threshold``, found by MinHash LSH.
 
     A pair with Jaccard J becomes a candidate with probability
-    1 - (1 - J^r)^b; with b = 20 bands of r = 2 rows a pair at J = 0.5 is
-    found with probability 0.997.  Candidates whose buyer counts alone rule
-    out the threshold (J <= min/max) are dropped before the exact check.
+    1 - (1 - J^r)^b; with b = 25 bands of r = 3 rows a pair at J = 0.5 is
+    found with probability 0.964, at J = 0.6 with 0.998.  Three rows per
+    band keep buckets small: products land together only when three
+    independent minimum buyers coincide.  Candidates whose buyer counts
+    alone rule out the threshold (J <= min/max) are dropped before the exact
+    check.
     """
     candidates = minhash_candidates(minhash_signatures(purchases, bands, rows_per_band))
     counts = product_buyer_counts(purchases)

@@ -162,3 +162,28 @@ def read_jdbc_table(
             .option("numPartitions", str(num_partitions))
         )
     return conform(reader.load(), SCHEMAS[role], role)
+
+
+def write_jdbc_table(
+    df: DataFrame,
+    url: str,
+    table: str,
+    properties: Mapping[str, str] | None = None,
+    column_types: str | None = None,
+) -> None:
+    """Replaces a database table with ``df`` through JDBC.
+
+    The rows are computed completely (checkpointed to the shared checkpoint
+    folder) before the table is touched, so a failure while computing leaves
+    the old table in place.  The replacement itself truncates and inserts
+    when the database allows it; it is not atomic.  ``column_types`` sets
+    database column types for a newly created table.
+    """
+    materialised = df.checkpoint(eager=True)
+    writer = materialised.write.format("jdbc").option("url", url).option("dbtable", table)
+    writer = writer.option("truncate", "true")
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
+    writer.mode("overwrite").save()

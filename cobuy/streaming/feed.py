@@ -6,15 +6,16 @@ twice.  Both folders are read with Structured Streaming and unioned into one
 event stream; each micro-batch is handled by ``OrderFeed.process_batch``
 through ``foreachBatch``:
 
-1. the batch's raw orders and lines are stored (batch tables keyed by the
-   micro-batch id), so later batches can resolve lines whose order comes
-   later;
-2. lines of this batch, and earlier lines whose order arrived now, are
-   checked (``cobuy.operators.quality``); passing lines give purchases, and
-   only pairs not stored yet are appended to the purchase history;
+1. the batch's raw orders are stored (a batch table keyed by the
+   micro-batch id), so later lines can find an order that came earlier;
+2. lines of this batch, and earlier lines still waiting for an order that
+   arrived now, are checked (``cobuy.operators.quality``); only the orders
+   these lines name are read back.  Passing lines give purchases, and only
+   pairs not stored yet are appended to the purchase history;
 3. every checked line gets a quarantine record; a line's newest record
    decides its state, so a line first held as ``missing_order`` ends with
-   its final reason, or none, once its order arrives;
+   its final reason, or none, once its order arrives.  Those records are
+   also where waiting lines are kept, so raw lines are never stored again;
 4. optionally, shared-buyer count changes and refreshed recommendation lists
    are published for the batch.
 
@@ -40,11 +41,8 @@ from cobuy.sources.shop import ORDER_LINES, ORDERS, SCHEMAS, ShopTables
 from cobuy.sources.store import BatchTable
 
 ORDER_SCHEMA = "ped_id bigint, ped_usu_id bigint, ped_fecha timestamp, ped_hora string, ped_registro timestamp"
-LINE_SCHEMA = (
-    "pedxpro_ped_id bigint, pedxpro_pro_id string, pedxpro_cantidad int, pedxpro_precio string, "
-    "line_file string, line_row bigint"
-)
 QUARANTINE_SCHEMA = "line_file string, line_row bigint, order_id bigint, product_text string, reason string"
+CHECKED_LINE_SCHEMA = "pedxpro_ped_id bigint, pedxpro_pro_id string, line_file string, line_row bigint"
 PAIR_DELTA_SCHEMA = "item1 bigint, item2 bigint, delta bigint"
 
 _EVENT_COLUMNS = [
@@ -130,7 +128,6 @@ class OrderFeed:
         self.products = products
         self.outputs = outputs or FeedOutputs()
         self.orders = BatchTable(spark, f"{self.root}/orders")
-        self.lines = BatchTable(spark, f"{self.root}/lines")
         self.purchases = BatchTable(spark, f"{self.root}/purchases")
         self.quarantine = BatchTable(spark, f"{self.root}/quarantine")
         self.pair_deltas = BatchTable(spark, f"{self.root}/pair_deltas")
@@ -144,10 +141,10 @@ class OrderFeed:
         events = events.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.orders.append(batch_id, events.where(F.col("kind") == "order").select(*_columns(ORDER_SCHEMA)))
-            self.lines.append(batch_id, events.where(F.col("kind") == "line").select(*_columns(LINE_SCHEMA)))
+            lines = events.where(F.col("kind") == "line").select(*_columns(CHECKED_LINE_SCHEMA))
+            self._check_lines(batch_id, lines)
         finally:
             events.unpersist()
-        self._check_lines(batch_id)
         if self.outputs.pair_counts:
             self._publish_pair_deltas(batch_id)
         if self.outputs.recommendations:
@@ -156,10 +153,9 @@ class OrderFeed:
                 self.recommendations, self.purchase_history(), added, batch_id, self.outputs.top_n
             )
 
-    def _check_lines(self, batch_id: int) -> None:
+    def _check_lines(self, batch_id: int, new_lines: DataFrame) -> None:
         if self.quarantine.has_batch(batch_id) and self.purchases.has_batch(batch_id):
             return
-        all_orders = self.orders.read(ORDER_SCHEMA).drop("batch")
         earlier_orders = self.orders.read(ORDER_SCHEMA, before=batch_id).select("ped_id")
         new_order_ids = (
             inc.batch_rows(self.orders, batch_id, ORDER_SCHEMA)
@@ -168,12 +164,13 @@ class OrderFeed:
             .join(earlier_orders, "ped_id", "left_anti")
             .select(F.col("ped_id").alias("pedxpro_ped_id"))
         )
-        new_lines = inc.batch_rows(self.lines, batch_id, LINE_SCHEMA)
-        waiting = self.lines.read(LINE_SCHEMA, before=batch_id).drop("batch").join(
-            new_order_ids, "pedxpro_ped_id", "left_semi"
-        )
+        waiting = self._waiting_lines(batch_id).join(new_order_ids, "pedxpro_ped_id", "left_semi")
         to_check = new_lines.unionByName(waiting)
-        tables = ShopTables(self.customers, self.products, all_orders, to_check)
+        # Only the orders these lines name are read back from the order store.
+        orders = self.orders.read(ORDER_SCHEMA).drop("batch").join(
+            to_check.select(F.col("pedxpro_ped_id").alias("ped_id")).distinct(), "ped_id", "left_semi"
+        )
+        tables = ShopTables(self.customers, self.products, orders, to_check)
         classified = quality.classify_order_lines(tables, keep=("line_file", "line_row")).persist(
             StorageLevel.MEMORY_AND_DISK
         )
@@ -185,6 +182,21 @@ class OrderFeed:
         finally:
             classified.unpersist()
 
+    def _waiting_lines(self, batch_id: int) -> DataFrame:
+        """Lines whose newest check, before ``batch_id``, found no order yet."""
+        records = self.quarantine.read(QUARANTINE_SCHEMA, before=batch_id)
+        newest = records.groupBy("line_file", "line_row").agg(F.max("batch").alias("batch"))
+        return (
+            records.join(newest, ["line_file", "line_row", "batch"])
+            .where(F.col("reason") == "missing_order")
+            .select(
+                F.col("order_id").alias("pedxpro_ped_id"),
+                F.col("product_text").alias("pedxpro_pro_id"),
+                "line_file",
+                "line_row",
+            )
+        )
+
     def _publish_pair_deltas(self, batch_id: int) -> None:
         if self.pair_deltas.has_batch(batch_id):
             return
