@@ -240,3 +240,25 @@ def model_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 MODEL_COUNTS_SQL = f"""WITH {SIMILARITY_CTE}
 SELECT (SELECT count(*) FROM pair_counts) AS copurchase_pairs,
        (SELECT count(DISTINCT usu_id) FROM usuario) AS customers"""
+
+
+def similarity_histogram(spark: SparkSession, source_dir: str, bands: int = 10) -> DataFrame:
+    """Scored pairs per similarity band of width 1/``bands``.
+
+    ``band`` k holds similarities in [k/bands, (k+1)/bands); the top band also
+    holds scores at or just above 1.0.  Helps choose a minimum score and see
+    how many pairs would tie.
+    """
+    scores = score_pairs(_purchases(spark, source_dir))
+    band = F.least(F.floor(F.col("similarity") * bands), F.lit(bands - 1)).cast("int")
+    return scores.groupBy(band.alias("band")).agg(
+        F.count("*").alias("pairs"),
+        F.min("similarity").alias("min_similarity"),
+        F.max("similarity").alias("max_similarity"),
+    )
+
+
+SIMILARITY_HISTOGRAM_SQL = f"""WITH {SIMILARITY_CTE}
+SELECT least(floor(similarity * 10), 9)::INTEGER AS band, count(*) AS pairs,
+       min(similarity) AS min_similarity, max(similarity) AS max_similarity
+FROM similarities GROUP BY 1"""

@@ -71,6 +71,8 @@ QUERIES = {
     ),
     "stream_purchase_ingest": (streams.stream_purchase_ingest, streams.STREAM_PURCHASE_INGEST_SQL),
     "stream_order_line_quarantine": (streams.stream_order_line_quarantine, jobs.ORDER_LINE_QUARANTINE_SQL),
+    "similarity_histogram": (recommend.similarity_histogram, recommend.SIMILARITY_HISTOGRAM_SQL),
+    "recommendation_changes": (incremental.recommendation_changes, incremental.RECOMMENDATION_CHANGES_SQL),
 }
 
 # Queries whose cleaning rules meet the odd copy's nulls and repeated keys.
@@ -96,6 +98,7 @@ ODD = [
     "basket_recommendations",
     "weighted_item_similarity",
     "recommendations_incremental_refresh",
+    "recommendation_changes",
 ]
 
 
