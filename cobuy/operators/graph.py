@@ -18,18 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobuy.sources.store import shared_work_dir
+from cobuy.sources.store import use_shared_checkpoint_dir
 
 DEFAULT_MAX_ROUNDS = 200
 
 
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    spark = df.sparkSession
-    directory = shared_work_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(directory)
-
-
 def connected_components(
     edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = DEFAULT_MAX_ROUNDS
 ) -> DataFrame:
@@ -37,7 +30,7 @@ def connected_components(
 
     Every node that appears in an edge gets a row.
     """
-    _ensure_checkpoint_dir(edges)
+    use_shared_checkpoint_dir(edges.sparkSession)
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )

@@ -179,6 +179,9 @@ def write_jdbc_table(
     when the database allows it; it is not atomic.  ``column_types`` sets
     database column types for a newly created table.
     """
+    from cobuy.sources.store import use_shared_checkpoint_dir
+
+    use_shared_checkpoint_dir(df.sparkSession)
     materialised = df.checkpoint(eager=True)
     writer = materialised.write.format("jdbc").option("url", url).option("dbtable", table)
     writer = writer.option("truncate", "true")

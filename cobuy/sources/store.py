@@ -64,6 +64,18 @@ def shared_work_dir(spark: SparkSession) -> str:
     return directory.rstrip("/")
 
 
+def use_shared_checkpoint_dir(spark: SparkSession) -> str:
+    """Points ``DataFrame.checkpoint`` at the shared checkpoint folder.
+
+    The SparkContext keeps its own setting when one exists; otherwise it
+    takes the folder named by ``spark.checkpoint.dir``.
+    """
+    directory = shared_work_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(directory)
+    return directory
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared work folder, unique to this run."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
