@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of left-side products a salt holds before a basket is split.
-DEFAULT_PAIR_CHUNK = 512
+DEFAULT_PAIR_CHUNK = 256
 
 
 def basket_sizes(purchases: DataFrame) -> DataFrame:
