@@ -167,3 +167,27 @@ def test_implicit_als_recommends_known_products(spark, small_dir):
     for r in rows:
         per_user[r["user_id"]].append(r["rank"])
     assert all(sorted(ranks) == list(range(1, len(ranks) + 1)) for ranks in per_user.values())
+
+
+def test_indexed_purchases_follow_the_index(spark, small_dir):
+    tables = load_shop_tables(spark, small_dir)
+    purchases = purchase_history(tables)
+    index = {r[0]: r[1] for r in customer_index(tables.customers).collect()}
+    rows = indexed_purchases(purchases, customer_index(tables.customers)).collect()
+    assert len(rows) == purchases.count()
+    assert all(index[r["user_id"]] == r["user_index"] for r in rows)
+
+
+def test_learned_model_is_evaluated_on_the_same_hold_out(spark, small_dir):
+    from cobuy.plans.holdout import eligible_test_customers
+    from cobuy.plans.models import learned_vs_cosine_holdout
+
+    report = {r["model"]: r for r in learned_vs_cosine_holdout(spark, small_dir).collect()}
+    assert set(report) == {"cosine", "implicit_als"}
+    eligible = eligible_test_customers(spark, small_dir).count()
+    for row in report.values():
+        assert row["eligible"] == eligible
+        assert 0 <= row["hits"] <= eligible
+    # The learned lists rank the same co-purchased candidates, so they must
+    # explain some held-out customers too.
+    assert report["implicit_als"]["hits"] > 0

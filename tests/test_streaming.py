@@ -121,3 +121,11 @@ def test_daily_new_purchases_counts_first_purchases(spark, small_dir):
     total = sum(r["new_purchases"] for r in daily.collect())
     assert 0 < total <= purchase_history(load_shop_tables(spark, small_dir)).count()
     assert daily.count() == daily.select("order_day").distinct().count()
+
+
+def test_ingest_handles_repeated_rows_and_keys(spark, odd_dir):
+    got = streams.stream_purchase_ingest(spark, odd_dir)
+    assert _rows(got) == _rows(purchase_history(load_shop_tables(spark, odd_dir)))
+    quarantined = streams.stream_order_line_quarantine(spark, odd_dir)
+    expected = quality.quarantined_lines(quality.classify_order_lines(load_shop_tables(spark, odd_dir)))
+    assert _rows(quarantined) == _rows(expected)
