@@ -129,3 +129,55 @@ def test_ingest_handles_repeated_rows_and_keys(spark, odd_dir):
     quarantined = streams.stream_order_line_quarantine(spark, odd_dir)
     expected = quality.quarantined_lines(quality.classify_order_lines(load_shop_tables(spark, odd_dir)))
     assert _rows(quarantined) == _rows(expected)
+
+
+def test_stateful_ingest_restarts_without_loss_or_duplicates(spark, small_dir):
+    from cobuy.streaming.ingest import run_purchase_ingest
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    orders = pq.read_table(f"{small_dir}/pedido.parquet")
+    lines = pq.read_table(f"{small_dir}/pedxpro.parquet")
+    third_o, third_l = orders.num_rows // 3, lines.num_rows // 3
+    # Lines arrive first; their orders come in the second run.
+    _write_chunks(orders, f"{root}/orders", [(0, third_o)], "a")
+    _write_chunks(lines, f"{root}/lines", [(0, 2 * third_l)], "a")
+    tables = load_shop_tables(spark, small_dir)
+    first = run_purchase_ingest(spark, tables, f"{root}/orders", f"{root}/lines", f"{root}/state")
+    early = first.read_purchases(spark).count()
+    _write_chunks(orders, f"{root}/orders", [(third_o, orders.num_rows)], "b")
+    _write_chunks(lines, f"{root}/lines", [(2 * third_l, lines.num_rows)], "b")
+    second = run_purchase_ingest(spark, tables, f"{root}/orders", f"{root}/lines", f"{root}/state", 1)
+    history = second.read_purchases(spark)
+    assert 0 < early < history.count()
+    assert history.count() == history.distinct().count()
+    assert _rows(history) == _rows(purchase_history(tables))
+    rejected = second.read_quarantine(spark)
+    # Lines of orders with unknown customers: exactly the batch quarantine's.
+    batch = quality.quarantined_lines(quality.classify_order_lines(tables))
+    assert _rows(rejected.where("reason = 'unknown_customer'")) == _rows(
+        batch.where("reason = 'unknown_customer'")
+    )
+    # Lines rejected for their id: every such line, whether its order exists.
+    from pyspark.sql import functions as F
+
+    from cobuy.functions.text import is_blank, text_to_long
+
+    catalog = tables.products.select(F.col("pro_id").alias("product_id"), F.lit(True).alias("known"))
+    by_id = (
+        tables.lines.select(
+            F.col("pedxpro_ped_id").alias("order_id"),
+            F.col("pedxpro_pro_id").alias("product_text"),
+            text_to_long("pedxpro_pro_id").alias("product_id"),
+        )
+        .join(catalog, "product_id", "left")
+        .select(
+            "order_id",
+            "product_text",
+            F.when(is_blank("product_text"), "blank_product")
+            .when(F.col("product_id").isNull(), "malformed_product")
+            .when(F.col("known").isNull(), "unknown_product")
+            .alias("reason"),
+        )
+        .where(F.col("reason").isNotNull())
+    )
+    assert _rows(rejected.where("reason <> 'unknown_customer'")) == _rows(by_id)
