@@ -201,7 +201,10 @@ class OrderFeed:
         if self.pair_deltas.has_batch(batch_id):
             return
         added = inc.batch_rows(self.purchases, batch_id, inc.PURCHASE_SCHEMA)
-        rows = basket_pair_rows(self.purchase_history(), from_rows=added)
+        # Only the baskets of customers who bought something in this batch
+        # can gain pairs.
+        baskets = self.purchase_history().join(added.select("user_id").distinct(), "user_id", "left_semi")
+        rows = basket_pair_rows(baskets, from_rows=added)
         pairs = rows.select(
             "user_id", F.least("item1", "item2").alias("item1"), F.greatest("item1", "item2").alias("item2")
         ).distinct()
