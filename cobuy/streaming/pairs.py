@@ -1,0 +1,115 @@
+"""Shared-buyer counts kept current by a stateful streaming plan.
+
+The purchase stream of ``cobuy.streaming.ingest`` yields every (customer,
+product) pair once.  Grouped by customer, ``applyInPandasWithState`` keeps
+each customer's basket as state; when new products arrive it emits the
+pairs they form, with the basket seen so far and with each other.  Every
+(customer, pair) is therefore emitted exactly once, in the micro-batch in
+which the pair completes.  Each micro-batch's pairs are counted and
+appended to a batch table keyed by the micro-batch id (a replayed batch
+writes nothing twice); a pair's shared-buyer count is the sum over batches.
+
+Work per micro-batch is the new purchases times their customers' basket
+sizes; the history is never rescanned.  A customer's basket lives in the
+state store (RocksDB by default) and is bounded by the catalog size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from cobuy.sources.shop import ShopTables
+from cobuy.sources.store import BatchTable
+from cobuy.streaming.ingest import (
+    ROCKSDB_STATE_STORE,
+    STATE_STORE_CONF,
+    line_stream,
+    order_stream,
+    purchase_stream,
+)
+
+PAIR_SCHEMA = "item1 bigint, item2 bigint"
+BASKET_STATE_SCHEMA = "items array<bigint>"
+DELTA_SCHEMA = "item1 bigint, item2 bigint, delta bigint"
+
+
+def _empty_pairs() -> pd.DataFrame:
+    return pd.DataFrame({"item1": pd.Series([], dtype="int64"), "item2": pd.Series([], dtype="int64")})
+
+
+def new_basket_pairs(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emits (item1 < item2) for every pair completed by this customer's new
+    products, and adds them to the customer's basket state."""
+    basket = np.asarray(state.get[0] if state.exists else [], dtype=np.int64)
+    arrived = np.unique(np.concatenate([b["product_id"].to_numpy(dtype=np.int64) for b in batches] or [[]]))
+    fresh = np.setdiff1d(arrived, basket, assume_unique=False).astype(np.int64)
+    if fresh.size == 0:
+        yield _empty_pairs()
+        return
+    with_old = np.array(np.meshgrid(fresh, basket, indexing="ij")).reshape(2, -1)
+    first, second = np.triu_indices(fresh.size, k=1)
+    among_new = np.vstack([fresh[first], fresh[second]])
+    both = np.hstack([with_old, among_new])
+    state.update((np.union1d(basket, fresh).tolist(),))
+    yield pd.DataFrame({"item1": both.min(axis=0), "item2": both.max(axis=0)})
+
+
+def pair_delta_stream(purchases: DataFrame) -> DataFrame:
+    """New (item1, item2) occurrences, one row per customer and pair."""
+    return purchases.groupBy("user_id").applyInPandasWithState(
+        new_basket_pairs, PAIR_SCHEMA, BASKET_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+class PairCountTable:
+    """Shared-buyer count changes, one committed batch per micro-batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.deltas = BatchTable(spark, root)
+
+    def publish(self, pairs: DataFrame, batch_id: int) -> None:
+        counted = pairs.groupBy("item1", "item2").agg(F.count("*").alias("delta"))
+        self.deltas.append(batch_id, counted)
+
+    def counts(self) -> DataFrame:
+        """``item1``, ``item2``, ``shared_buyers`` over all published batches."""
+        deltas = self.deltas.read(DELTA_SCHEMA)
+        return deltas.groupBy("item1", "item2").agg(F.sum("delta").cast("bigint").alias("shared_buyers"))
+
+
+def start_copurchase_counts(
+    spark: SparkSession,
+    tables: ShopTables,
+    orders_path: str,
+    lines_path: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
+    state_store: str | None = ROCKSDB_STATE_STORE,
+):
+    """Starts the streaming count; returns the query and its table."""
+    root = root.rstrip("/")
+    table = PairCountTable(spark, f"{root}/pair_deltas")
+    lines = line_stream(spark, lines_path, max_files_per_trigger)
+    orders = order_stream(spark, orders_path, max_files_per_trigger)
+    deltas = pair_delta_stream(purchase_stream(lines, orders, tables))
+    writer = deltas.writeStream.foreachBatch(table.publish).option("checkpointLocation", f"{root}/_progress")
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    previous = spark.conf.get(STATE_STORE_CONF, None)
+    if state_store is not None:
+        spark.conf.set(STATE_STORE_CONF, state_store)
+    try:
+        query = writer.start()
+    finally:
+        if state_store is not None:
+            if previous is None:
+                spark.conf.unset(STATE_STORE_CONF)
+            else:
+                spark.conf.set(STATE_STORE_CONF, previous)
+    return query, table

@@ -181,3 +181,47 @@ def test_stateful_ingest_restarts_without_loss_or_duplicates(spark, small_dir):
         .where(F.col("reason").isNotNull())
     )
     assert _rows(rejected.where("reason <> 'unknown_customer'")) == _rows(by_id)
+
+
+class _State:
+    """A stand-in for Spark's GroupState holding one basket."""
+
+    def __init__(self, items=None):
+        self.exists = items is not None
+        self.get = (items,) if items is not None else None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_new_basket_pairs_emits_each_pair_once():
+    import pandas as pd
+
+    from cobuy.streaming.pairs import new_basket_pairs
+
+    state = _State([10, 20])
+    batch = [pd.DataFrame({"user_id": [1, 1, 1], "product_id": [30, 5, 20]})]
+    out = next(new_basket_pairs((1,), iter(batch), state))
+    assert sorted(zip(out["item1"], out["item2"])) == [(5, 10), (5, 20), (5, 30), (10, 30), (20, 30)]
+    assert sorted(state.get[0]) == [5, 10, 20, 30]
+    again = next(new_basket_pairs((1,), iter([pd.DataFrame({"user_id": [1], "product_id": [30]})]), state))
+    assert len(again) == 0
+
+
+def test_stateful_pair_counts_resume_after_restart(spark, small_dir):
+    from cobuy.streaming.pairs import start_copurchase_counts
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    orders = pq.read_table(f"{small_dir}/pedido.parquet")
+    lines = pq.read_table(f"{small_dir}/pedxpro.parquet")
+    half_o, half_l = orders.num_rows // 2, lines.num_rows // 2
+    _write_chunks(orders, f"{root}/orders", [(0, half_o)], "a")
+    _write_chunks(lines, f"{root}/lines", [(0, half_l)], "a")
+    tables = load_shop_tables(spark, small_dir)
+    query, _ = start_copurchase_counts(spark, tables, f"{root}/orders", f"{root}/lines", f"{root}/state")
+    query.awaitTermination()
+    _write_chunks(orders, f"{root}/orders", [(half_o, orders.num_rows)], "b")
+    _write_chunks(lines, f"{root}/lines", [(half_l, lines.num_rows)], "b")
+    query, table = start_copurchase_counts(spark, tables, f"{root}/orders", f"{root}/lines", f"{root}/state", 1)
+    query.awaitTermination()
+    assert _rows(table.counts()) == _rows(copurchase_pairs(purchase_history(tables)))
