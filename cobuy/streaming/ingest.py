@@ -29,7 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.functions.text import is_blank, text_to_long
+from cobuy.operators import incremental as inc
 from cobuy.sources.shop import ORDER_LINES, ORDERS, SCHEMAS, ShopTables
+from cobuy.sources.store import BatchTable
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -38,6 +40,25 @@ PURCHASE_SCHEMA = "user_id bigint, product_id bigint"
 QUARANTINE_SCHEMA = "order_id bigint, product_text string, reason string"
 
 
+def start_with_state_store(spark: SparkSession, writer, provider: str | None = ROCKSDB_STATE_STORE):
+    """Starts a streaming ``writer`` with ``provider`` as its state store.
+
+    The provider is recorded in the query's checkpoint when it starts, so
+    the session setting is changed only around the start and then restored.
+    """
+    if provider is None:
+        return writer.start()
+    previous = spark.conf.get(STATE_STORE_CONF, None)
+    spark.conf.set(STATE_STORE_CONF, provider)
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_STORE_CONF)
+        else:
+            spark.conf.set(STATE_STORE_CONF, previous)
+
+
 def _reader(spark: SparkSession, max_files_per_trigger: int | None):
     reader = spark.readStream
     if max_files_per_trigger:
@@ -149,28 +170,18 @@ def start_purchase_ingest(
             outputs.quarantine,
         ),
     }
-    previous = spark.conf.get(STATE_STORE_CONF, None)
-    if state_store is not None:
-        spark.conf.set(STATE_STORE_CONF, state_store)
-    try:
-        queries = []
-        for name, (frame, path) in plans.items():
-            writer = (
-                frame.writeStream.format("parquet")
-                .outputMode("append")
-                .option("path", path)
-                .option("checkpointLocation", f"{root}/_progress/{name}")
-            )
-            writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
-                availableNow=True
-            )
-            queries.append(writer.start())
-    finally:
-        if state_store is not None:
-            if previous is None:
-                spark.conf.unset(STATE_STORE_CONF)
-            else:
-                spark.conf.set(STATE_STORE_CONF, previous)
+    queries = []
+    for name, (frame, path) in plans.items():
+        writer = (
+            frame.writeStream.format("parquet")
+            .outputMode("append")
+            .option("path", path)
+            .option("checkpointLocation", f"{root}/_progress/{name}")
+        )
+        writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
+            availableNow=True
+        )
+        queries.append(start_with_state_store(spark, writer, state_store))
     return queries, outputs
 
 
@@ -187,3 +198,54 @@ def run_purchase_ingest(
     for query in queries:
         query.awaitTermination()
     return outputs
+
+
+class PurchaseRefresh:
+    """Keeps top-N lists current from the purchase stream (``foreachBatch``).
+
+    Each micro-batch's new purchases are appended to a purchase table keyed
+    by the micro-batch id; the lists they can change are recomputed from the
+    whole history and only changed lists are published
+    (``cobuy.operators.incremental``).  A replayed micro-batch finds its
+    batches committed and writes nothing again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, n: int = 5):
+        root = root.rstrip("/")
+        self.purchases = BatchTable(spark, f"{root}/purchases")
+        self.recommendations = BatchTable(spark, f"{root}/recommendations")
+        self.n = n
+
+    def process_batch(self, new_purchases: DataFrame, batch_id: int) -> None:
+        added = inc.merge_purchases(self.purchases, new_purchases, batch_id)
+        inc.refresh_recommendations(
+            self.recommendations, inc.stored_purchases(self.purchases), added, batch_id, self.n
+        )
+
+    def current(self) -> DataFrame:
+        return inc.current_recommendations(self.recommendations)
+
+
+def run_recommendation_refresh(
+    spark: SparkSession,
+    tables: ShopTables,
+    orders_path: str,
+    lines_path: str,
+    root: str,
+    n: int = 5,
+    max_files_per_trigger: int | None = None,
+    state_store: str | None = ROCKSDB_STATE_STORE,
+) -> PurchaseRefresh:
+    """Consumes the available feeds, refreshing lists batch by batch."""
+    refresh = PurchaseRefresh(spark, root, n)
+    lines = line_stream(spark, lines_path, max_files_per_trigger)
+    orders = order_stream(spark, orders_path, max_files_per_trigger)
+    writer = (
+        purchase_stream(lines, orders, tables)
+        .writeStream.foreachBatch(refresh.process_batch)
+        .option("checkpointLocation", f"{root.rstrip('/')}/_progress")
+        .trigger(availableNow=True)
+    )
+    query = start_with_state_store(spark, writer, state_store)
+    query.awaitTermination()
+    return refresh

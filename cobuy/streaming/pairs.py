@@ -28,10 +28,10 @@ from cobuy.sources.shop import ShopTables
 from cobuy.sources.store import BatchTable
 from cobuy.streaming.ingest import (
     ROCKSDB_STATE_STORE,
-    STATE_STORE_CONF,
     line_stream,
     order_stream,
     purchase_stream,
+    start_with_state_store,
 )
 
 PAIR_SCHEMA = "item1 bigint, item2 bigint"
@@ -101,15 +101,5 @@ def start_copurchase_counts(
     deltas = pair_delta_stream(purchase_stream(lines, orders, tables))
     writer = deltas.writeStream.foreachBatch(table.publish).option("checkpointLocation", f"{root}/_progress")
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    previous = spark.conf.get(STATE_STORE_CONF, None)
-    if state_store is not None:
-        spark.conf.set(STATE_STORE_CONF, state_store)
-    try:
-        query = writer.start()
-    finally:
-        if state_store is not None:
-            if previous is None:
-                spark.conf.unset(STATE_STORE_CONF)
-            else:
-                spark.conf.set(STATE_STORE_CONF, previous)
+    query = start_with_state_store(spark, writer, state_store)
     return query, table
