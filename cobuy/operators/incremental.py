@@ -66,17 +66,29 @@ def current_recommendations(table: BatchTable) -> DataFrame:
     )
 
 
+def baskets_touching(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Whole baskets of the customers who bought any of ``products``.
+
+    Only these baskets can hold pairs involving ``products``, so pair work
+    is limited to them instead of the whole history.
+    """
+    buyers = purchases.join(products.select("product_id"), "product_id", "left_semi").select("user_id").distinct()
+    return purchases.join(buyers, "user_id", "left_semi")
+
+
 def affected_products(purchases: DataFrame, added: DataFrame) -> DataFrame:
     """Products bought in ``added`` and every product sharing a customer with one."""
     changed = added.select("product_id").distinct()
-    partners = basket_pair_rows(purchases, from_products=changed).select(F.col("item2").alias("product_id"))
+    partners = basket_pair_rows(baskets_touching(purchases, changed), from_products=changed).select(
+        F.col("item2").alias("product_id")
+    )
     return changed.unionByName(partners).distinct()
 
 
 def lists_for(purchases: DataFrame, products: DataFrame, n: int) -> DataFrame:
     """The top-``n`` lists of ``products`` computed from the whole history."""
     directed = (
-        basket_pair_rows(purchases, from_products=products)
+        basket_pair_rows(baskets_touching(purchases, products), from_products=products)
         .groupBy(F.col("item1").alias("itemMain"), F.col("item2").alias("itemRelated"))
         .agg(F.count("*").alias("shared"))
     )
