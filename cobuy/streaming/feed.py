@@ -16,8 +16,8 @@ through ``foreachBatch``:
    decides its state, so a line first held as ``missing_order`` ends with
    its final reason, or none, once its order arrives.  Those records are
    also where waiting lines are kept, so raw lines are never stored again;
-4. optionally, shared-buyer count changes and refreshed recommendation lists
-   are published for the batch.
+4. optionally, the shared-buyer count changes of the batch are published
+   (``cobuy.streaming.pairs`` does the same with per-customer state).
 
 Progress: Spark's checkpoint folder records which files each micro-batch
 read before the batch runs, and every output is written as a batch folder
@@ -107,8 +107,6 @@ class FeedOutputs:
     """Which optional outputs a feed maintains."""
 
     pair_counts: bool = False
-    recommendations: bool = False
-    top_n: int = 5
 
 
 class OrderFeed:
@@ -131,7 +129,6 @@ class OrderFeed:
         self.purchases = BatchTable(spark, f"{self.root}/purchases")
         self.quarantine = BatchTable(spark, f"{self.root}/quarantine")
         self.pair_deltas = BatchTable(spark, f"{self.root}/pair_deltas")
-        self.recommendations = BatchTable(spark, f"{self.root}/recommendations")
 
     @property
     def progress_dir(self) -> str:
@@ -147,11 +144,6 @@ class OrderFeed:
             events.unpersist()
         if self.outputs.pair_counts:
             self._publish_pair_deltas(batch_id)
-        if self.outputs.recommendations:
-            added = inc.batch_rows(self.purchases, batch_id, inc.PURCHASE_SCHEMA)
-            inc.refresh_recommendations(
-                self.recommendations, self.purchase_history(), added, batch_id, self.outputs.top_n
-            )
 
     def _check_lines(self, batch_id: int, new_lines: DataFrame) -> None:
         if self.quarantine.has_batch(batch_id) and self.purchases.has_batch(batch_id):
@@ -233,9 +225,6 @@ class OrderFeed:
         deltas = self.pair_deltas.read(PAIR_DELTA_SCHEMA)
         return deltas.groupBy("item1", "item2").agg(F.sum("delta").cast("bigint").alias("shared_buyers"))
 
-    def current_recommendations(self) -> DataFrame:
-        return inc.current_recommendations(self.recommendations)
-
 
 def _columns(schema: str) -> list[str]:
     return [part.split()[0] for part in schema.split(",")]
