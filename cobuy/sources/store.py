@@ -125,9 +125,13 @@ class BatchTable:
     or removed, and readers take the first committed attempt of each batch.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partition_by: dict[str, str] | None = None):
+        """``partition_by`` maps partition column names to their SQL types;
+        each batch is written partitioned by them, so reads filtered on
+        them skip the other folders."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.partition_by = dict(partition_by or {})
 
     @staticmethod
     def batch_folder_name(batch_id: int) -> str:
@@ -164,7 +168,10 @@ class BatchTable:
         if self.has_batch(batch_id):
             return False
         attempt = f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{self.batch_folder_name(batch_id)}/{attempt}")
+        writer = df.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.root}/{self.batch_folder_name(batch_id)}/{attempt}")
         return True
 
     def read(self, schema: str | None = None, before: int | None = None) -> DataFrame:
@@ -176,11 +183,12 @@ class BatchTable:
         """
         paths = self.committed_paths()
         ids = sorted(b for b in paths if before is None or b < before)
+        extra = "".join(f", {name} {type_name}" for name, type_name in self.partition_by.items())
         if not ids:
             if schema is None:
                 raise FileNotFoundError(f"no committed batch under {self.root}")
-            return self.spark.createDataFrame([], f"{schema}, batch bigint")
+            return self.spark.createDataFrame([], f"{schema}{extra}, batch bigint")
         reader = self.spark.read.option("basePath", self.root)
         if schema is not None:
-            reader = reader.schema(f"{schema}, batch bigint, attempt string")
+            reader = reader.schema(f"{schema}{extra}, batch bigint, attempt string")
         return reader.parquet(*[paths[b] for b in ids]).drop("attempt")

@@ -43,6 +43,10 @@ from cobuy.sources.store import BatchTable
 ORDER_SCHEMA = "ped_id bigint, ped_usu_id bigint, ped_fecha timestamp, ped_hora string, ped_registro timestamp"
 QUARANTINE_SCHEMA = "line_file string, line_row bigint, order_id bigint, product_text string, reason string"
 CHECKED_LINE_SCHEMA = "pedxpro_ped_id bigint, pedxpro_pro_id string, line_file string, line_row bigint"
+
+# Hash buckets of the order id that the order store and the line records are
+# partitioned by; a micro-batch reads only the buckets its rows fall in.
+DEFAULT_BUCKETS = 64
 PAIR_DELTA_SCHEMA = "item1 bigint, item2 bigint, delta bigint"
 
 _EVENT_COLUMNS = [
@@ -119,15 +123,17 @@ class OrderFeed:
         customers: DataFrame,
         products: DataFrame,
         outputs: FeedOutputs | None = None,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.customers = customers
         self.products = products
         self.outputs = outputs or FeedOutputs()
-        self.orders = BatchTable(spark, f"{self.root}/orders")
+        self.buckets = buckets
+        self.orders = BatchTable(spark, f"{self.root}/orders", {"bucket": "int"})
         self.purchases = BatchTable(spark, f"{self.root}/purchases")
-        self.quarantine = BatchTable(spark, f"{self.root}/quarantine")
+        self.quarantine = BatchTable(spark, f"{self.root}/quarantine", {"bucket": "int"})
         self.pair_deltas = BatchTable(spark, f"{self.root}/pair_deltas")
 
     @property
@@ -137,7 +143,8 @@ class OrderFeed:
     def process_batch(self, events: DataFrame, batch_id: int) -> None:
         events = events.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.orders.append(batch_id, events.where(F.col("kind") == "order").select(*_columns(ORDER_SCHEMA)))
+            orders = events.where(F.col("kind") == "order").select(*_columns(ORDER_SCHEMA))
+            self.orders.append(batch_id, orders.withColumn("bucket", self._bucket("ped_id")))
             lines = events.where(F.col("kind") == "line").select(*_columns(CHECKED_LINE_SCHEMA))
             self._check_lines(batch_id, lines)
         finally:
@@ -145,22 +152,38 @@ class OrderFeed:
         if self.outputs.pair_counts:
             self._publish_pair_deltas(batch_id)
 
+    def _bucket(self, column: str):
+        return F.pmod(F.xxhash64(column), F.lit(self.buckets)).cast("int")
+
+    def _buckets_of(self, ids: DataFrame, column: str) -> list[int]:
+        """Buckets holding ``ids``; at most ``self.buckets`` values."""
+        return [row[0] for row in ids.select(self._bucket(column).alias("b")).distinct().collect()]
+
     def _check_lines(self, batch_id: int, new_lines: DataFrame) -> None:
         if self.quarantine.has_batch(batch_id) and self.purchases.has_batch(batch_id):
             return
-        earlier_orders = self.orders.read(ORDER_SCHEMA, before=batch_id).select("ped_id")
-        new_order_ids = (
-            inc.batch_rows(self.orders, batch_id, ORDER_SCHEMA)
+        batch_orders = inc.batch_rows(self.orders, batch_id, ORDER_SCHEMA)
+        order_buckets = self._buckets_of(batch_orders, "ped_id")
+        earlier_orders = (
+            self.orders.read(ORDER_SCHEMA, before=batch_id)
+            .where(F.col("bucket").isin(order_buckets))
             .select("ped_id")
+        )
+        new_order_ids = (
+            batch_orders.select("ped_id")
             .distinct()
             .join(earlier_orders, "ped_id", "left_anti")
             .select(F.col("ped_id").alias("pedxpro_ped_id"))
         )
-        waiting = self._waiting_lines(batch_id).join(new_order_ids, "pedxpro_ped_id", "left_semi")
+        waiting = self._waiting_lines(batch_id, order_buckets).join(new_order_ids, "pedxpro_ped_id", "left_semi")
         to_check = new_lines.unionByName(waiting)
         # Only the orders these lines name are read back from the order store.
-        orders = self.orders.read(ORDER_SCHEMA).drop("batch").join(
-            to_check.select(F.col("pedxpro_ped_id").alias("ped_id")).distinct(), "ped_id", "left_semi"
+        line_buckets = sorted(set(order_buckets) | set(self._buckets_of(new_lines, "pedxpro_ped_id")))
+        orders = (
+            self.orders.read(ORDER_SCHEMA)
+            .where(F.col("bucket").isin(line_buckets))
+            .select(*_columns(ORDER_SCHEMA))
+            .join(to_check.select(F.col("pedxpro_ped_id").alias("ped_id")).distinct(), "ped_id", "left_semi")
         )
         tables = ShopTables(self.customers, self.products, orders, to_check)
         classified = quality.classify_order_lines(tables, keep=("line_file", "line_row")).persist(
@@ -168,15 +191,19 @@ class OrderFeed:
         )
         try:
             self.quarantine.append(
-                batch_id, classified.select("line_file", "line_row", "order_id", "product_text", "reason")
+                batch_id,
+                classified.select(
+                    "line_file", "line_row", "order_id", "product_text", "reason", self._bucket("order_id").alias("bucket")
+                ),
             )
             inc.merge_purchases(self.purchases, quality.purchases_from_classified(classified), batch_id)
         finally:
             classified.unpersist()
 
-    def _waiting_lines(self, batch_id: int) -> DataFrame:
-        """Lines whose newest check, before ``batch_id``, found no order yet."""
-        records = self.quarantine.read(QUARANTINE_SCHEMA, before=batch_id)
+    def _waiting_lines(self, batch_id: int, buckets: list[int]) -> DataFrame:
+        """Lines of the given buckets whose newest check, before ``batch_id``,
+        found no order yet.  A line's records all share its order's bucket."""
+        records = self.quarantine.read(QUARANTINE_SCHEMA, before=batch_id).where(F.col("bucket").isin(buckets))
         newest = records.groupBy("line_file", "line_row").agg(F.max("batch").alias("batch"))
         return (
             records.join(newest, ["line_file", "line_row", "batch"])
