@@ -108,8 +108,13 @@ def order_feed_events(
 
 @dataclass
 class FeedOutputs:
-    """Which optional outputs a feed maintains."""
+    """Which outputs a feed maintains besides the quarantine records.
 
+    ``purchases`` stores the purchase history found so far; ``pair_counts``
+    (which needs it) publishes shared-buyer count changes per batch.
+    """
+
+    purchases: bool = True
     pair_counts: bool = False
 
 
@@ -160,7 +165,8 @@ class OrderFeed:
         return [row[0] for row in ids.select(self._bucket(column).alias("b")).distinct().collect()]
 
     def _check_lines(self, batch_id: int, new_lines: DataFrame) -> None:
-        if self.quarantine.has_batch(batch_id) and self.purchases.has_batch(batch_id):
+        keep_purchases = self.outputs.purchases or self.outputs.pair_counts
+        if self.quarantine.has_batch(batch_id) and (not keep_purchases or self.purchases.has_batch(batch_id)):
             return
         batch_orders = inc.batch_rows(self.orders, batch_id, ORDER_SCHEMA)
         order_buckets = self._buckets_of(batch_orders, "ped_id")
@@ -196,7 +202,8 @@ class OrderFeed:
                     "line_file", "line_row", "order_id", "product_text", "reason", self._bucket("order_id").alias("bucket")
                 ),
             )
-            inc.merge_purchases(self.purchases, quality.purchases_from_classified(classified), batch_id)
+            if keep_purchases:
+                inc.merge_purchases(self.purchases, quality.purchases_from_classified(classified), batch_id)
         finally:
             classified.unpersist()
 
