@@ -168,6 +168,10 @@ class BatchTable:
         if self.has_batch(batch_id):
             return False
         attempt = f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        if self.partition_by:
+            # One task per partition value: each folder gets one file rather
+            # than one from every task.
+            df = df.repartition(*self.partition_by)
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)

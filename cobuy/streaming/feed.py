@@ -46,7 +46,7 @@ CHECKED_LINE_SCHEMA = "pedxpro_ped_id bigint, pedxpro_pro_id string, line_file s
 
 # Hash buckets of the order id that the order store and the line records are
 # partitioned by; a micro-batch reads only the buckets its rows fall in.
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 PAIR_DELTA_SCHEMA = "item1 bigint, item2 bigint, delta bigint"
 
 _EVENT_COLUMNS = [
