@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,25 +38,37 @@ BASKET_STATE_SCHEMA = "items array<bigint>"
 DELTA_SCHEMA = "item1 bigint, item2 bigint, delta bigint"
 
 
-def _empty_pairs() -> pd.DataFrame:
-    return pd.DataFrame({"item1": pd.Series([], dtype="int64"), "item2": pd.Series([], dtype="int64")})
-
-
-def new_basket_pairs(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emits (item1 < item2) for every pair completed by this customer's new
-    products, and adds them to the customer's basket state."""
-    basket = np.asarray(state.get[0] if state.exists else [], dtype=np.int64)
-    arrived = np.unique(np.concatenate([b["product_id"].to_numpy(dtype=np.int64) for b in batches] or [[]]))
-    fresh = np.setdiff1d(arrived, basket, assume_unique=False).astype(np.int64)
-    if fresh.size == 0:
-        yield _empty_pairs()
-        return
-    with_old = np.array(np.meshgrid(fresh, basket, indexing="ij")).reshape(2, -1)
-    first, second = np.triu_indices(fresh.size, k=1)
-    among_new = np.vstack([fresh[first], fresh[second]])
-    both = np.hstack([with_old, among_new])
-    state.update((np.union1d(basket, fresh).tolist(),))
-    yield pd.DataFrame({"item1": both.min(axis=0), "item2": both.max(axis=0)})
+def _basket_pair_emitter():
+    """Builds the per-customer state function.
+
+    It is created inside this factory so that Spark ships its code by value:
+    Python workers then need numpy and pandas only, not this package.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def emit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Emits (item1 < item2) for every pair completed by this customer's
+        new products, and adds them to the customer's basket state."""
+        basket = np.asarray(state.get[0] if state.exists else [], dtype=np.int64)
+        parts = [b["product_id"].to_numpy(dtype=np.int64) for b in batches]
+        arrived = np.unique(np.concatenate(parts)) if parts else np.array([], dtype=np.int64)
+        fresh = np.setdiff1d(arrived, basket).astype(np.int64)
+        if fresh.size == 0:
+            yield pd.DataFrame({"item1": pd.Series([], dtype="int64"), "item2": pd.Series([], dtype="int64")})
+            return
+        with_old = np.array(np.meshgrid(fresh, basket, indexing="ij")).reshape(2, -1)
+        first, second = np.triu_indices(fresh.size, k=1)
+        among_new = np.vstack([fresh[first], fresh[second]])
+        both = np.hstack([with_old, among_new])
+        state.update((np.union1d(basket, fresh).tolist(),))
+        yield pd.DataFrame({"item1": both.min(axis=0), "item2": both.max(axis=0)})
+
+    return emit
+
+
+# The state function of ``pair_delta_stream``.
+new_basket_pairs = _basket_pair_emitter()
 
 
 def pair_delta_stream(purchases: DataFrame) -> DataFrame:
