@@ -34,3 +34,15 @@ def test_top_n_is_limited_before_the_shuffle(spark, small_dir):
     plan = _plan(recommend.recommendations(spark, small_dir))
     assert "WindowGroupLimit" in plan
     assert "Partial" in plan
+
+
+def test_pair_join_keeps_an_explicit_partition_count(spark, small_dir):
+    # Adaptive execution must not merge the small input of the pair
+    # explosion into a few tasks; the repartition by (customer, salt) keeps
+    # the configured count.
+    plan = _plan(recommend.recommendations(spark, small_dir))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    assert "hashpartitioning(user_id" in plan
+    assert any(
+        "salt" in line and f", {partitions}), REPARTITION_BY_NUM" in line for line in plan.splitlines()
+    )
