@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobuy.llm.decontamination import find_passages
 from cobuy.llm.line_cleaning import clean_lines
+from cobuy.llm.mixing import mix_sources
 from cobuy.llm.shingle_join import near_duplicates
 from cobuy.llm.tables import read_table
+from cobuy.llm.token_files import read_token_files, token_file_index, write_token_files
+from cobuy.sources.store import new_run_dir
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -20,3 +24,32 @@ def line_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text measures and the verdict of line-first cleaning for every document."""
     cleaned = clean_lines(read_table(spark, source_dir, "documents"))
     return cleaned.select("row.doc_id", "measures.*", "base_failed", "kept")
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten-word benchmark passages in every document: words hit and items found."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = find_passages(docs, read_table(spark, source_dir, "benchmark"), window=10)
+    span_sizes = F.transform("passages.spans", lambda s: s["end"] - s["start"])
+    items = F.array_sort(F.transform("passages.items", lambda x: x.cast("string")))
+    n_hit = F.aggregate(span_sizes, F.lit(0).cast("long"), lambda a, b: a + b)
+    return found.select(
+        "row.doc_id",
+        "passages.n_words",
+        n_hit.alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that a mix of all sources by weights 3, 1, 2 takes of every document."""
+    return mix_sources(read_table(spark, source_dir, "documents")).drop("text_hash", "source")
+
+
+def token_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encodes every document to ORC files and indexes what the files hold."""
+    path = new_run_dir(spark, "token_files")
+    write_token_files(read_table(spark, source_dir, "documents"), path)
+    return token_file_index(read_token_files(spark, path))
