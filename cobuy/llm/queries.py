@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from cobuy.llm.decontamination import find_passages
 from cobuy.llm.line_cleaning import clean_lines
+from cobuy.llm.main_text import extract_main_text
 from cobuy.llm.mixing import mix_sources
 from cobuy.llm.shingle_join import near_duplicates
 from cobuy.llm.tables import read_table
 from cobuy.llm.token_files import read_token_files, token_file_index, write_token_files
+from cobuy.llm.web_archive import archive_pages, new_archive_folder, read_archives
 from cobuy.sources.store import new_run_dir
 
 
@@ -53,3 +55,14 @@ def token_index(spark: SparkSession, source_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token_files")
     write_token_files(read_table(spark, source_dir, "documents"), path)
     return token_file_index(read_token_files(spark, path))
+
+
+def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(read_table(spark, source_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archives every web page and lists the records read back from the archives."""
+    packages = archive_pages(read_table(spark, source_dir, "pages"), new_archive_folder(spark))
+    return read_archives(packages, payloads=False).drop("url")
