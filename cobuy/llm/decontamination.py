@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.llm.fm_index import FmIndex
+from cobuy.llm.tables import Shared
 from cobuy.llm.words import ALPHANUMERIC, find_words, text_groups
 
 BENCHMARK_BLOCK_CHARS = 16 << 20
@@ -98,7 +99,7 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _search(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases = shared.value
+        phrases = shared.get()
         for batch in batches:
             old = batch.column("passages").to_pylist()
             found = []
@@ -160,7 +161,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     Null and wordless texts contain nothing, and null or wordless items match
     nothing.  An item with a null id marks words but is not listed.
     """
-    spark = docs.sparkSession
     found = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         "text",
@@ -171,7 +171,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     for block in range(blocks):
         items = benchmark.where(part == block).select("item_id", "text").distinct().collect()
-        phrases = spark.sparkContext.broadcast(Phrases([tuple(item) for item in items], window))
+        phrases = Shared(docs.sparkSession, Phrases([tuple(item) for item in items], window))
         found = found.mapInArrow(_search(phrases), found.schema)
     return found
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.llm.decontamination import find_passages
+from cobuy.llm.language_mixture import identify_languages, learn_languages
 from cobuy.llm.line_cleaning import clean_lines
 from cobuy.llm.main_text import extract_main_text
 from cobuy.llm.mixing import mix_sources
+from cobuy.llm.quality_score import fit_model, labelled_sample, score_quality
 from cobuy.llm.shingle_join import near_duplicates
+from cobuy.llm.suffix_tree_lm import score_texts
 from cobuy.llm.tables import read_table
 from cobuy.llm.token_files import read_token_files, token_file_index, write_token_files
 from cobuy.llm.web_archive import archive_pages, new_archive_folder, read_archives
@@ -66,3 +69,45 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archives every web page and lists the records read back from the archives."""
     packages = archive_pages(read_table(spark, source_dir, "pages"), new_archive_folder(spark))
     return read_archives(packages, payloads=False).drop("url")
+
+
+def fold(doc_id: str, folds: int) -> Column:
+    """Hold-out fold of a document, from the CRC-32 of its id as text; null without an id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main language of every document, learned from two thirds of them."""
+    docs = read_table(spark, source_dir, "documents")
+    model = learn_languages(docs.where(fold("doc_id", 3) != 1))
+    found = identify_languages(docs.select("doc_id", "text"), model)
+    held_out = F.coalesce(fold("row.doc_id", 3) == 1, F.lit(False))
+    return found.select("row.doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, source_dir, "labels").where(fold("doc_id", 5) != 0)
+    scored = score_quality(docs, fit_model(*labelled_sample(docs, labels)))
+    return scored.select(
+        "row.doc_id",
+        F.coalesce(fold("row.doc_id", 5) == 0, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them."""
+    docs = read_table(spark, source_dir, "documents")
+    scored = score_texts(docs, learn=fold("doc_id", 7) != 2)
+    return scored.select(
+        "doc_id",
+        F.coalesce(fold("doc_id", 7) == 2, F.lit(False)).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )

@@ -1,7 +1,10 @@
-"""Reading input tables and writing intermediate ones to shared storage."""
+"""Tables in shared storage, and objects for all tasks."""
 
 from __future__ import annotations
 
+import pickle
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from cobuy.sources.store import new_run_dir
@@ -21,3 +24,13 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Shared:
+    """A small object sent to every executor once, class included."""
+
+    def __init__(self, spark: SparkSession, value):
+        self.packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def get(self):
+        return pickle.loads(self.packed.value)
