@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobuy.llm.line_cleaning import WORD
 from cobuy.llm.tables import written
 from cobuy.llm.words import find_words, mix, sequence_hashes, text_groups
 from cobuy.operators.graph import connected_components
@@ -255,8 +256,9 @@ def near_duplicates(
 
     ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored.
     Returns one row per input row: ``doc_id``, ``text_hash`` (xxhash64 of the
-    text), ``n_shingles`` and ``component_id``, the smallest ``doc_id`` of the
-    document's group.  ``similarity`` is the smallest Jaccard similarity of a
+    text), ``n_shingles``, ``component_id``, the smallest ``doc_id`` of the
+    document's group, and ``component``, the group's own number, null for texts
+    without shingles.  ``similarity`` is the smallest Jaccard similarity of a
     link, as exact decimal text.
 
     Null and wordless texts have no shingles and stay alone.  Rows with a null
@@ -349,12 +351,30 @@ def near_duplicates(
     groups = connected_components(near.select("a", "b").unionByName(inside), "a", "b")
     labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    by_set = labelled.join(firsts, "component").select("set_sum", "set_check", "component_id")
+    by_set = labelled.join(firsts, "component").select("set_sum", "set_check", "component", "component_id")
     return (
         signatures.drop("keys")
         .join(by_set, ["set_sum", "set_check"], "left")
         .select(
             "doc_id", "text_hash", "n_shingles",
             F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+            "component",
         )
     )
+
+
+def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """One document of each near-duplicate group: that with the smallest id.
+
+    Takes the options of ``near_duplicates``.  Of repeated rows one stays;
+    texts without words belong to no group and all stay.
+    """
+    groups = written(near_duplicates(docs, **options), "near_duplicate_groups")
+    identity = F.xxhash64("doc_id", "text_hash")
+    first = F.min(F.struct("doc_id", "text_hash")).alias("first")
+    kept = groups.where("component is not null").groupBy("component").agg(first).select("first.*")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = rows.withColumn("identity", F.xxhash64("row.doc_id", F.xxhash64("row.text")))
+    worded = rows.join(kept.select(identity.alias("identity")), "identity", "left_semi").dropDuplicates(["identity"])
+    wordless = rows.where(~F.coalesce("row.text", F.lit("")).rlike(WORD))
+    return worded.unionByName(wordless).select("row.*")
