@@ -145,3 +145,11 @@ def clean_lines(docs: DataFrame) -> DataFrame:
         "base_failed",
         (~F.col("base_failed") & (100 * lost <= MAX_LOST_PERCENT * words)).alias("kept"),
     )
+
+
+def kept_documents(docs: DataFrame) -> DataFrame:
+    """``row`` and ``clean_text`` of the documents that ``clean_lines`` keeps."""
+    # A filter would be moved below the measures, which repeats their
+    # expressions inside it many times over.  Exploding null drops a row too.
+    passed = F.when(F.col("kept"), F.array(F.struct("row", "clean_text")))
+    return clean_lines(docs).select(F.explode(passed).alias("passed")).select("passed.*")
