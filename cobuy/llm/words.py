@@ -33,7 +33,6 @@ ALPHANUMERIC = (
 LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint8)
 
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -47,15 +46,26 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _CODES = mix(LOWER.astype(np.uint64) + np.uint64(0x1234567))
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
-def _power(kind: str, base: int, size: int) -> np.ndarray:
-    if len(_powers[kind]) < size:
-        steps = np.full(max(size, CHUNK_BYTES * 2), base, np.uint64)
-        steps[0] = 1
-        _powers[kind] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[kind][:size]
+class Powers:
+    """Powers of a base modulo 2**64, kept between calls but never pickled."""
+
+    def __init__(self, base: int):
+        self.base, self.values = base, np.ones(1, np.uint64)
+
+    def __reduce__(self):
+        return Powers, (self.base,)
+
+    def first(self, size: int) -> np.ndarray:
+        if len(self.values) < size:
+            steps = np.full(max(size, CHUNK_BYTES * 2), self.base, np.uint64)
+            steps[0] = 1
+            self.values = np.cumprod(steps, dtype=np.uint64)
+        return self.values[:size]
+
+
+_UP, _DOWN = Powers(_BASE), Powers(pow(_BASE, -1, 1 << 64))
 
 
 @dataclass
@@ -77,9 +87,9 @@ class Words:
     def hashes(self) -> np.ndarray:
         size = len(self.data)
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_CODES[self.data] * _power("up", _BASE, size), out=sums[1:])
+        np.cumsum(_CODES[self.data] * _UP.first(size), out=sums[1:])
         values = sums[self.end] - sums[self.start]
-        return mix(values * _power("down", _INVERSE, size + 1)[self.start])
+        return mix(values * _DOWN.first(size + 1)[self.start])
 
 
 def text_groups(texts: pa.Array, group_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
