@@ -6,15 +6,15 @@ a threshold; documents connected by links form a group.  The join is exact
 
 1. Every document's shingles are hashed.  Documents with equal sets collapse
    to one node, so exact copies cost nothing further.
-2. A set is cut into parts by hash range.  A linked pair differs in at most
-   D shingles, so with more than D parts at least one part is equal.  Each
-   node emits one key per part; nodes sharing a key become neighbours of the
-   key's smallest node, and connected neighbours form a *family*.  All links
-   lie inside families.
+2. Shingles get one order for all documents, with those that very many texts
+   share at the end.  Linked sets have a shingle in common among the first
+   few of each (prefix filtering), so those serve as keys.  Nodes sharing a
+   key become neighbours of the key's smallest node, and connected neighbours
+   form a *family*.  All links lie inside families.
 3. Family members are compared with the neighbour they were found by.  The
    neighbour with most links anchors the family; its linked members are
    already one group and are not compared with each other.
-4. The remaining members are compared with the family in blocks.  Shingles
+4. The remaining members are compared with those of similar size, in blocks.  Shingles
    hashed to 64 groups give each member a vector of counts, packed into the
    leaves of an R-tree.  The sum of coordinate-wise minima bounds the overlap
    of two leaves, then of two members; surviving pairs are verified.
@@ -24,6 +24,7 @@ Large families are spread over several tasks, block pair by block pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -33,54 +34,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.llm.line_cleaning import WORD
-from cobuy.llm.tables import written
+from cobuy.llm.tables import Shared, written
 from cobuy.llm.words import find_words, mix, sequence_hashes, text_groups
 from cobuy.operators.graph import connected_components
 
-BAND_GROWTH = 1.35
+# Shingles found this often among a few million count as common, and so many of
+# the most common are put last.  Both only shape the order: any order is exact.
+COMMON_COUNT = 4
+COMMON_SHINGLES = 200_000
 COUNT_GROUPS = 64
 LEAF_MEMBERS = 32
 BLOCK_MEMBERS = 512
 FEATURES_AT_ONCE = 4096
 
 
-def size_bands(similarity: Fraction, largest: int = 1 << 40) -> np.ndarray:
-    """Lower edges of set-size bands; linked sets lie in the same or the next band.
-
-    Sets below the first edge link only when they are equal.
-    """
-    edge = int(1 / (1 - similarity)) - 1 if similarity < 1 else largest
-    growth = max(BAND_GROWTH, float(1 / similarity) * 1.01)
-    edges = [max(edge, 1)]
-    while edges[-1] < largest:
-        edges.append(int(edges[-1] * growth) + 1)
-    return np.array(edges)
-
-
-def part_keys(shingles: np.ndarray, bands: np.ndarray, similarity: Fraction) -> np.ndarray:
-    """One key per part of a sorted shingle set, for each band it can be compared in."""
+def prefix_keys(shingles: np.ndarray, common: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """First shingles of a sorted set, the ones in ``common`` (sorted) counting as last."""
     size = len(shingles)
-    if size < bands[0]:
-        return np.zeros(0, np.uint64)
-    own = int(np.searchsorted(bands, size, side="right")) - 1
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(shingles, out=sums[1:])
-    keys = []
-    for band in (own, own + 1) if size >= similarity * int(bands[own + 1]) else (own,):
-        largest = int(bands[band + 1]) - 1
-        differing = int(2 * largest * (1 - similarity) / (1 + similarity))
-        parts = differing + 2
-        edges = (np.arange(1, parts) * (2.0**64 / parts)).astype(np.uint64)
-        cut = np.concatenate([[0], np.searchsorted(shingles, edges), [size]])
-        filled = cut[1:] > cut[:-1]
-        # Parts that are empty in both sets are equal too, but say nothing.
-        # They count only for the rare set that has so many of them that the
-        # parts it surely shares with a linked set might all be empty.
-        if parts - np.count_nonzero(filled) >= parts - differing:
-            filled[:] = True
-        salt = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
-        keys.append(mix(mix(sums[cut[1:]] - sums[cut[:-1]]) + salt * np.uint64(0x9E3779B97F4A7C15 | 1))[filled])
-    return np.concatenate(keys)
+    length = size - math.ceil(similarity * size) + 1 if size else 0
+    if len(common) and size:
+        place = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        last = common[place] == shingles
+        shingles = np.concatenate([shingles[~last], shingles[last]])
+    return shingles[:length]
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -94,17 +70,39 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])] if len(own) else own
 
 
-def _signatures(words: int, similarity: Fraction):
-    bands = size_bands(similarity)
+def _common_shingles(words: int):
+    """Shingles that occur in several of a few thousand documents, with their counts."""
+
+    def counted(parts):
+        found, counts = np.unique(np.concatenate(parts), return_counts=True)
+        found, counts = found[counts >= COMMON_COUNT], counts[counts >= COMMON_COUNT]
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["shingle", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            for shingles in shingle_sets(batch.column("text"), words):
+                parts.append(shingles)
+                size += len(shingles)
+                if size >= 4_000_000:
+                    yield counted(parts)
+                    parts, size = [], 0
+        if parts:
+            yield counted(parts)
+
+    return run
+
 
+def _signatures(words: int, similarity: Fraction, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = shared.get()
         for batch in batches:
             sizes, sums, checks, keys = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 sizes.append(len(shingles))
                 sums.append(shingles.sum(dtype=np.uint64))
                 checks.append(mix(shingles).sum(dtype=np.uint64))
-                keys.append(part_keys(shingles, bands, similarity))
+                keys.append(prefix_keys(shingles, common, similarity))
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -234,8 +232,25 @@ def _block_links(similarity: Fraction):
     return run
 
 
+def _by_size(members: DataFrame, similarity: Fraction) -> DataFrame:
+    """Splits families by set size, as linked sets have similar sizes.
+
+    Sizes fall into bands whose edges grow by 1 / similarity, so linked sets
+    lie in the same band or in neighbouring ones.  Each member joins the group
+    of its band and that of the next; groups without members of their own band
+    have nothing to add and are left out.
+    """
+    width = math.log(1 / similarity) if similarity < 1 else 1.0
+    band = F.floor(F.log(F.col("size")) / (width * (1 + 1e-9)))
+    placed = members.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("step")).withColumn(
+        "family", F.xxhash64("family", band + F.col("step"))
+    )
+    own = placed.where("step = 0").select("family").distinct()
+    return placed.join(own, "family", "left_semi").drop("step", "size")
+
+
 def _numbered_blocks(members: DataFrame) -> DataFrame:
-    """Splits each side of a family into blocks of about BLOCK_MEMBERS by hash."""
+    """Splits each side of a group into blocks of about BLOCK_MEMBERS by hash."""
     sizes = members.groupBy("family", "anchored").agg(F.count("*").alias("members"))
     blocks = sizes.groupBy("family").agg(
         *[
@@ -267,9 +282,15 @@ def near_duplicates(
     """
     threshold = Fraction(similarity)
     source = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    common = (
+        source.select("text").mapInArrow(_common_shingles(shingle_words), "shingle bigint, n bigint")
+        .groupBy("shingle").agg(F.sum("n").alias("n"))
+        .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    )
+    common = Shared(docs.sparkSession, np.sort(common.column("shingle").to_numpy().view(np.uint64)))
     signatures = written(
         source.mapInArrow(
-            _signatures(shingle_words, threshold),
+            _signatures(shingle_words, threshold, common),
             "doc_id bigint, text_hash bigint, n_shingles bigint, set_sum bigint, set_check bigint, keys array<bigint>",
         ),
         "shingle_signatures",
@@ -306,11 +327,19 @@ def near_duplicates(
     sets = written(
         member_texts.mapInArrow(_member_sets(shingle_words), "node bigint, shingles binary")
         .dropDuplicates(["node"])
-        .join(families, "node"),
+        .join(families, "node")
+        .withColumn("size", (F.octet_length("shingles") / 8).cast("long")),
         "shingle_sets",
     )
+    sizes = sets.select("node", "size")
+    comparable = (
+        neighbours.join(sizes.toDF("a", "size_a"), "a")
+        .join(sizes.toDF("b", "size_b"), "b")
+        .where(F.least("size_a", "size_b") >= float(threshold) * (1 - 1e-9) * F.greatest("size_a", "size_b"))
+        .select("a", "b")
+    )
     near = written(
-        neighbours.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("shingles_b")), "b")
+        comparable.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("shingles_b")), "b")
         .join(sets.select(F.col("node").alias("a"), "family", F.col("shingles").alias("shingles_a")), "a")
         .select("family", "a", "b", "shingles_a", "shingles_b")
         .mapInArrow(_linked_to_neighbour(threshold), "family bigint, a bigint, b bigint"),
@@ -325,7 +354,9 @@ def near_duplicates(
         .withColumn("anchored", F.lit(True))
     )
     members = _numbered_blocks(
-        sets.join(anchored, "node", "left").withColumn("anchored", F.coalesce("anchored", F.lit(False)))
+        _by_size(
+            sets.join(anchored, "node", "left").withColumn("anchored", F.coalesce("anchored", F.lit(False))), threshold
+        )
     )
     # Loose members meet every block of their family; a loose block is on the
     # left side once per other block, and alone when compared with itself.
