@@ -46,6 +46,7 @@ COUNT_GROUPS = 64
 LEAF_MEMBERS = 32
 BLOCK_MEMBERS = 512
 FEATURES_AT_ONCE = 4096
+PAIRS_PER_SHINGLE = 1024
 
 
 def prefix_keys(shingles: np.ndarray, common: np.ndarray, similarity: Fraction) -> np.ndarray:
@@ -177,22 +178,45 @@ def possible_links(a: CountTree, b: CountTree, similarity: Fraction) -> np.ndarr
 
 
 def shared_counts(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
-    """Matrix of exact intersection sizes, by products of membership matrices."""
-    in_a, in_b = np.concatenate(a), np.concatenate(b)
-    row_a, row_b = np.repeat(np.arange(len(a)), [len(s) for s in a]), np.repeat(np.arange(len(b)), [len(s) for s in b])
-    common = np.intersect1d(in_a, in_b)
-    total = np.zeros((len(a), len(b)), np.float64)
-    for start in range(0, len(common), FEATURES_AT_ONCE):
-        features = common[start : start + FEATURES_AT_ONCE]
-        sides = []
-        for values, rows, count in ((in_a, row_a, len(a)), (in_b, row_b, len(b))):
-            place = np.searchsorted(features, values)
-            hit = (place < len(features)) & (features[np.minimum(place, len(features) - 1)] == values)
+    """Matrix of exact intersection sizes.
+
+    Shingles in few sets are counted pair by pair, those in many by products
+    of membership matrices.
+    """
+    common = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    total = np.zeros(len(a) * len(b), np.int64)
+    if not len(common):
+        return total.reshape(len(a), len(b))
+    sides = []
+    for sets in (a, b):
+        values, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        place = np.minimum(np.searchsorted(common, values), len(common) - 1)
+        hit = common[place] == values
+        order = np.argsort(place[hit], kind="stable")
+        sides.append((place[hit][order], rows[hit][order], np.bincount(place[hit], minlength=len(common))))
+    (place_a, rows_a, count_a), (place_b, rows_b, count_b) = sides
+    few = count_a * count_b <= PAIRS_PER_SHINGLE
+    start_b = np.cumsum(count_b) - count_b
+    chosen = np.flatnonzero(few[place_a])
+    for start in range(0, len(chosen), 1 << 16):
+        part = chosen[start : start + (1 << 16)]
+        size = count_b[place_a[part]]
+        at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - start_b[place_a[part]], size)
+        total += np.bincount(np.repeat(rows_a[part], size) * len(b) + rows_b[at], minlength=len(total))
+    total = total.reshape(len(a), len(b))
+    many = np.flatnonzero(~few)
+    for start in range(0, len(many), FEATURES_AT_ONCE):
+        features = many[start : start + FEATURES_AT_ONCE]
+        members = []
+        for place, rows, count in ((place_a, rows_a, len(a)), (place_b, rows_b, len(b))):
+            low, high = np.searchsorted(place, [features[0], features[-1] + 1])
+            at = np.minimum(np.searchsorted(features, place[low:high]), len(features) - 1)
+            hit = features[at] == place[low:high]
             side = np.zeros((count, len(features)), np.float32)
-            side[rows[hit], place[hit]] = 1
-            sides.append(side)
-        total += sides[0] @ sides[1].T
-    return total.astype(np.int64)
+            side[rows[low:high][hit], at[hit]] = 1
+            members.append(side)
+        total += (members[0] @ members[1].T).astype(np.int64)
+    return total
 
 
 def linked_matrix(a: list[np.ndarray], b: list[np.ndarray], similarity: Fraction) -> np.ndarray:
