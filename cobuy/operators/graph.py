@@ -20,12 +20,8 @@ from pyspark.sql import functions as F
 
 from cobuy.sources.store import use_shared_checkpoint_dir
 
-DEFAULT_MAX_ROUNDS = 200
 
-
-def connected_components(
-    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = DEFAULT_MAX_ROUNDS
-) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node``, ``component`` (smallest node id of its component).
 
     Every node that appears in an edge gets a row.
@@ -44,7 +40,7 @@ def connected_components(
         .agg(F.least(F.col("a"), F.min("b")).alias("label"))
         .checkpoint()
     )
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (
             adjacency.join(labels.select(F.col("node").alias("a"), "label"), "a")
             .groupBy(F.col("b").alias("node"))
@@ -68,7 +64,6 @@ def connected_components(
         labels = updated
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

@@ -18,12 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobuy.operators.pairs import DEFAULT_PAIR_CHUNK, basket_pair_rows, basket_sizes, product_buyer_counts
+from cobuy.operators.pairs import basket_sizes, product_buyer_counts
 
 # Relative standard deviation of the buyer-count sketches (4096 registers).
 BUYERS_RSD = 0.02
 # Relative standard deviation of the distinct-pair sketch (16384 registers).
-PAIRS_RSD = 0.01
+SKETCH_BITS = 12
 
 
 def approx_product_buyers(purchase_lines: DataFrame, rsd: float = BUYERS_RSD) -> DataFrame:
@@ -48,19 +48,26 @@ def approx_basket_size_quantiles(
     )
 
 
-def approx_distinct_pairs(
-    purchases: DataFrame, rsd: float = PAIRS_RSD, chunk: int = DEFAULT_PAIR_CHUNK
-) -> DataFrame:
+def approx_distinct_pairs(purchases: DataFrame) -> DataFrame:
     """One row: ``pairs_estimate`` (distinct co-purchased pairs, estimated)
-    and ``pair_rows`` (exact sum of b*(b-1)/2 over baskets)."""
-    rows = basket_pair_rows(purchases, chunk=chunk)
-    estimate = rows.select(
-        F.approx_count_distinct(F.xxhash64("item1", "item2"), rsd).cast("double")
-    ).scalar()
+    and ``pair_rows`` (exact sum of b*(b-1)/2 over baskets).
+
+    No pair is built.  Each customer's products become a sketch, and the union
+    of its buyers' sketches estimates how many products a product was bought
+    with, itself included.
+    """
+    baskets = purchases.groupBy("user_id").agg(F.hll_sketch_agg("product_id", F.lit(SKETCH_BITS)).alias("products"))
+    partners = (
+        purchases.join(baskets, "user_id")
+        .groupBy("product_id")
+        .agg((F.hll_sketch_estimate(F.hll_union_agg("products")) - 1).alias("partners"))
+    )
+    estimate = partners.select((F.sum("partners") / 2).cast("double")).scalar()
     b = F.col("basket_size").cast("bigint")
     pair_rows = basket_sizes(purchases).select(F.sum(b * (b - 1) / 2).cast("bigint")).scalar()
     return purchases.sparkSession.range(1).select(
-        estimate.alias("pairs_estimate"), F.coalesce(pair_rows, F.lit(0)).cast("bigint").alias("pair_rows")
+        F.coalesce(estimate, F.lit(0.0)).alias("pairs_estimate"),
+        F.coalesce(pair_rows, F.lit(0)).cast("bigint").alias("pair_rows"),
     )
 
 
@@ -156,44 +163,3 @@ def minhash_similar_products(
         .select("item1", "item2")
     )
     return exact_jaccard(plausible, purchases).where(F.col("jaccard") >= threshold)
-
-
-def sampled_basket_rows(purchases: DataFrame, cap: int, seed: int = 7) -> DataFrame:
-    """Purchases with baskets above ``cap`` thinned to about ``cap`` products.
-
-    A product of a basket of size b > cap is kept when a hash of (customer,
-    product, seed) falls below cap/b; column ``keep_p`` holds that
-    probability (1.0 for baskets kept whole).
-    """
-    sizes = basket_sizes(purchases)
-    sized = purchases.join(sizes, "user_id")
-    keep_p = F.when(F.col("basket_size") > cap, F.lit(float(cap)) / F.col("basket_size")).otherwise(F.lit(1.0))
-    unit = (F.pmod(F.xxhash64("user_id", "product_id", F.lit(seed)), F.lit(1 << 30)).cast("double")) / float(
-        1 << 30
-    )
-    return sized.select("user_id", "product_id", keep_p.alias("keep_p")).where(unit < F.col("keep_p"))
-
-
-def capped_basket_similarity(purchases: DataFrame, cap: int = 200, chunk: int = DEFAULT_PAIR_CHUNK) -> DataFrame:
-    """Approximate cosine with large baskets sampled down to ``cap`` products.
-
-    A pair kept from a thinned basket is weighted 1/p², p the keep
-    probability, so the shared-buyer count stays unbiased; buyer counts are
-    exact.  Baskets within the cap contribute exactly as in the full score.
-    """
-    sampled = sampled_basket_rows(purchases, cap)
-    rows = basket_pair_rows(sampled, weight="keep_p", chunk=chunk)
-    shared = rows.groupBy("item1", "item2").agg(
-        F.sum(F.lit(1.0) / (F.col("weight1") * F.col("weight2"))).alias("shared")
-    )
-    counts = product_buyer_counts(purchases)
-    scored = shared.join(
-        counts.select(F.col("product_id").alias("item1"), F.col("buyers").alias("buyers1")), "item1"
-    ).join(counts.select(F.col("product_id").alias("item2"), F.col("buyers").alias("buyers2")), "item2")
-    return scored.select(
-        "item1",
-        "item2",
-        (F.col("shared") / (F.sqrt(F.col("buyers1").cast("double")) * F.sqrt(F.col("buyers2").cast("double")))).alias(
-            "similarity"
-        ),
-    )

@@ -53,17 +53,3 @@ def customer_index(customers: DataFrame, buckets: int | None = None) -> DataFram
 def indexed_purchases(purchases: DataFrame, index: DataFrame) -> DataFrame:
     """Purchases with the buyer's vector position, keyed by product."""
     return purchases.join(index, "user_id").select("product_id", "user_id", "user_index")
-
-
-def product_vectors(indexed: DataFrame, index: DataFrame) -> DataFrame:
-    """``product_id``, ``size`` (M), ``indices``: buyers' positions ascending.
-
-    The vector of a product lists all its buyers in one row, as the sparse
-    format requires; scoring never builds these vectors (see
-    ``cobuy.operators.similarity``), so this is an export format only.
-    """
-    vectors = indexed.groupBy("product_id").agg(
-        F.sort_array(F.collect_list("user_index")).alias("indices")
-    )
-    return vectors.select("product_id", scalar_count(index).alias("size"), "indices")
-

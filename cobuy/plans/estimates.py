@@ -1,4 +1,4 @@
-"""Estimates for sizing and exploring, and approximate recommendations."""
+"""Estimates for sizing and exploring."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cobuy.operators import sketches
 from cobuy.operators.purchases import purchase_history, purchase_lines
-from cobuy.operators.ranking import DEFAULT_TOP_N, top_n_items
 from cobuy.sources.shop import load_shop_tables
 
 
@@ -28,11 +27,3 @@ def approx_distinct_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 def minhash_similar_products(spark: SparkSession, source_dir: str, threshold: float = 0.5) -> DataFrame:
     """Product pairs with buyer-set Jaccard at least ``threshold``, via LSH."""
     return sketches.minhash_similar_products(purchase_history(load_shop_tables(spark, source_dir)), threshold)
-
-
-def capped_basket_recommendations(
-    spark: SparkSession, source_dir: str, cap: int = 200, n: int = DEFAULT_TOP_N
-) -> DataFrame:
-    """Top-``n`` recommendations with baskets above ``cap`` products sampled."""
-    purchases = purchase_history(load_shop_tables(spark, source_dir))
-    return top_n_items(sketches.capped_basket_similarity(purchases, cap), n)

@@ -23,13 +23,6 @@ def indexed_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.indexed_purchases(purchase_history(tables), ops.customer_index(tables.customers))
 
 
-def product_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each purchased product's 0/1 buyer vector, stored sparsely."""
-    tables = load_shop_tables(spark, source_dir)
-    index = ops.customer_index(tables.customers)
-    return ops.product_vectors(ops.indexed_purchases(purchase_history(tables), index), index)
-
-
 def weighted_item_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cosine over vectors counting each customer's purchase lines."""
     lines = purchase_lines(load_shop_tables(spark, source_dir))
@@ -53,4 +46,3 @@ dots AS (
 SELECT d.item1, d.item2,
        CASE WHEN n1.norm = 0 OR n2.norm = 0 THEN 0.0 ELSE d.dot / (n1.norm * n2.norm) END AS similarity
 FROM dots d JOIN norms n1 ON n1.product_id = d.item1 JOIN norms n2 ON n2.product_id = d.item2"""
-

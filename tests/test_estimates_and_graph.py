@@ -14,7 +14,7 @@ from cobuy.operators.pairs import basket_sizes, copurchase_pairs, product_buyer_
 from cobuy.operators.purchases import purchase_history, purchase_lines
 from cobuy.operators.ranking import top_n_items
 from cobuy.operators.similarity import item_similarity
-from cobuy.operators.vectors import customer_index, indexed_purchases, product_vectors
+from cobuy.operators.vectors import customer_index, indexed_purchases
 from cobuy.plans.models import implicit_als_recommendations
 from cobuy.sources.shop import load_shop_tables
 from tests.conftest import purchases_frame
@@ -84,25 +84,6 @@ def test_minhash_recall_and_exactness(spark):
         assert value == expected[key]
 
 
-def test_capped_baskets_without_large_baskets_are_exact(spark, small_dir):
-    purchases = purchase_history(load_shop_tables(spark, small_dir))
-    largest = purchases.groupBy("user_id").count().agg(F.max("count")).first()[0]
-    exact = {(r[0], r[1]): r[2] for r in top_n_items(item_similarity(purchases)).collect()}
-    capped = {(r[0], r[1]): r[2] for r in top_n_items(sketches.capped_basket_similarity(purchases, largest)).collect()}
-    assert capped.keys() == exact.keys()
-    for key in exact:
-        assert abs(capped[key] - exact[key]) < 1e-12
-
-
-def test_capped_baskets_sample_only_large_baskets(spark):
-    pairs = [(1, p) for p in range(1, 201)] + [(2, 1), (2, 2)]
-    sampled = sketches.sampled_basket_rows(purchases_frame(spark, pairs), cap=50).collect()
-    bulk = [r for r in sampled if r["user_id"] == 1]
-    assert 20 <= len(bulk) <= 90
-    assert all(r["keep_p"] == 0.25 for r in bulk)
-    assert sorted((r["user_id"], r["product_id"]) for r in sampled if r["user_id"] == 2) == [(2, 1), (2, 2)]
-
-
 def _union_find(edges):
     parent = {}
 
@@ -142,20 +123,6 @@ def test_customer_index_is_dense_over_repeated_ids(spark, odd_dir):
     assert again == {r["user_id"]: r["user_index"] for r in index}
 
 
-def test_product_vectors_agree_with_counts(spark, small_dir):
-    tables = load_shop_tables(spark, small_dir)
-    purchases = purchase_history(tables)
-    index = customer_index(tables.customers)
-    vectors = product_vectors(indexed_purchases(purchases, index), index).collect()
-    counts = {r[0]: r[1] for r in product_buyer_counts(purchases).collect()}
-    customers = tables.customers.select("usu_id").distinct().count()
-    assert {r["product_id"] for r in vectors} == set(counts)
-    for row in vectors:
-        assert row["size"] == customers
-        assert row["indices"] == sorted(set(row["indices"]))
-        assert len(row["indices"]) == counts[row["product_id"]]
-
-
 def test_implicit_als_recommends_known_products(spark, small_dir):
     recs = implicit_als_recommendations(spark, small_dir, n=3)
     purchases = purchase_history(load_shop_tables(spark, small_dir))

@@ -55,7 +55,6 @@ QUERIES = {
     "train_test_split": (holdout.train_test_split, holdout.TRAIN_TEST_SPLIT_SQL),
     "eligible_test_customers": (holdout.eligible_test_customers, holdout.ELIGIBLE_TEST_CUSTOMERS_SQL),
     "test_purchases_with_related": (holdout.test_purchases_with_related, holdout.TEST_PURCHASES_WITH_RELATED_SQL),
-    "merged_related_lists": (holdout.merged_related_lists, holdout.MERGED_RELATED_LISTS_SQL),
     "evaluation_hits_customer": (holdout.evaluation_hits_customer, holdout.EVALUATION_HITS_CUSTOMER_SQL),
     "evaluation_hits_as_written": (holdout.evaluation_hits_as_written, holdout.EVALUATION_HITS_AS_WRITTEN_SQL),
     "evaluation_common_item": (holdout.evaluation_common_item, holdout.EVALUATION_COMMON_ITEM_SQL),

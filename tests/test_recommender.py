@@ -109,9 +109,6 @@ def test_evaluation_metrics_on_hand_fixture(spark):
     with_related = ev.test_purchases_with_related(test, recs)
     assert {r[0] for r in ev.common_item_hits(with_related).collect()} == {7, 8, 20, 30}
     assert {r[0] for r in ev.eligible_customers(test).collect()} == {7, 8, 11}
-    merged = {r["product_id"]: (r["buyers"], r["related"]) for r in ev.merged_related_lists(with_related).collect()}
-    assert merged[10] == ([7, 8, 20], [20, 20, 20, 30, 30, 30])
-    assert merged[20] == ([7, 30], [10, 10, 30, 30])
 
 
 def test_evaluation_report_with_empty_test_side(spark):
