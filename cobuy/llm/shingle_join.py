@@ -40,8 +40,8 @@ from cobuy.operators.graph import connected_components
 
 # Shingles found this often among a few million count as common, and so many of
 # the most common are put last.  Both only shape the order: any order is exact.
-COMMON_COUNT = 4
-COMMON_SHINGLES = 200_000
+COMMON_COUNT = 2
+COMMON_SHINGLES = 1_500_000
 COUNT_GROUPS = 64
 LEAF_MEMBERS = 32
 BLOCK_MEMBERS = 512
@@ -306,11 +306,20 @@ def near_duplicates(
     """
     threshold = Fraction(similarity)
     source = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    common = (
+    counted = written(
         source.select("text").mapInArrow(_common_shingles(shingle_words), "shingle bigint, n bigint")
-        .groupBy("shingle").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow()
+        .groupBy("shingle").agg(F.sum("n").alias("n")),
+        "common_shingles",
     )
+    # The smallest count for which the list still stays within its bound.
+    levels = counted.groupBy(F.least("n", F.lit(10_000)).alias("n")).agg(F.count("*").alias("shingles")).collect()
+    least, total = 10_001, 0
+    for level in sorted(levels, key=lambda row: -row.n):
+        total += level.shingles
+        if total > COMMON_SHINGLES:
+            break
+        least = level.n
+    common = counted.where(F.col("n") >= least).select("shingle").toArrow()
     common = Shared(docs.sparkSession, np.sort(common.column("shingle").to_numpy().view(np.uint64)))
     signatures = written(
         source.mapInArrow(
