@@ -8,16 +8,17 @@ a threshold; documents connected by links form a group.  The join is exact
    to one node, so exact copies cost nothing further.
 2. Shingles get one order for all documents, with those that very many texts
    share at the end.  Linked sets have a shingle in common among the first
-   few of each (prefix filtering), so those serve as keys.  Nodes sharing a
-   key become neighbours of the key's smallest node, and connected neighbours
-   form a *family*.  All links lie inside families.
-3. Family members are compared with the neighbour they were found by.  The
-   neighbour with most links anchors the family; its linked members are
-   already one group and are not compared with each other.
-4. The remaining members are compared with those of similar size, in blocks.  Shingles
-   hashed to 64 groups give each member a vector of counts, packed into the
-   leaves of an R-tree.  The sum of coordinate-wise minima bounds the overlap
-   of two leaves, then of two members; surviving pairs are verified.
+   few of each (prefix filtering), so those serve as keys.
+3. Shingles hashed to 64 groups give each node a vector of counts.  The sum of
+   coordinate-wise minima bounds the overlap of two nodes; pairs that pass are
+   verified on their shingles.
+4. Every node is compared with the smallest node of each of its keys.  Nodes
+   that link to the same one are already one group.
+5. A key with several such groups left may hide further links.  If it has few
+   nodes, they are compared directly.  Otherwise connected keys form a
+   *family*, whose members are compared in blocks of similar size: count
+   vectors are packed into the leaves of an R-tree, and the same bound rules
+   out pairs of leaves, then of members.
 
 Large families are spread over several tasks, block pair by block pair.
 """
@@ -47,6 +48,8 @@ LEAF_MEMBERS = 32
 BLOCK_MEMBERS = 512
 FEATURES_AT_ONCE = 4096
 PAIRS_PER_SHINGLE = 1024
+# Nodes of a key that are compared directly; more are compared in blocks.
+NODES_OF_SMALL_KEY = 8
 
 
 def prefix_keys(shingles: np.ndarray, common: np.ndarray, similarity: Fraction) -> np.ndarray:
@@ -121,11 +124,25 @@ def _signatures(words: int, similarity: Fraction, shared):
     return run
 
 
+def group_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles of a set fall into each group: the set's point in the R-tree."""
+    shift = np.uint64(64 - COUNT_GROUPS.bit_length() + 1)
+    return np.bincount((shingles >> shift).astype(np.int64), minlength=COUNT_GROUPS)
+
+
 def _member_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], ["node", "shingles"])
+            sets = list(shingle_sets(batch.column("text"), words))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("node"),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([group_counts(s).astype(np.int32).tobytes() for s in sets], pa.binary()),
+                    pa.array([s.tobytes() for s in sets], pa.binary()),
+                ],
+                ["node", "size", "counts", "shingles"],
+            )
 
     return run
 
@@ -135,27 +152,59 @@ def _enough(shared, size_a, size_b, similarity: Fraction):
     return shared * similarity.denominator >= (size_a + size_b - shared) * similarity.numerator
 
 
-def _linked_to_neighbour(similarity: Fraction):
+def _within_bound(similarity: Fraction):
+    """Keeps pairs whose overlap, bounded by their group counts, allows a link."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, COUNT_GROUPS).astype(np.int64)
+                for c in ("counts_a", "counts_b")
+            )
+            keep = _enough(np.minimum(a, b).sum(axis=1), a.sum(axis=1), b.sum(axis=1), similarity)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    return run
+
+
+def _verified(similarity: Fraction):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
             for i, (a, b) in enumerate(zip(batch.column("shingles_a"), batch.column("shingles_b"), strict=True)):
                 a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                if _enough(min(len(a), len(b)), len(a), len(b), similarity):
-                    shared = len(np.intersect1d(a, b, assume_unique=True))
-                    keep[i] = _enough(shared, len(a), len(b), similarity)
-            yield batch.select(["family", "a", "b"]).filter(pa.array(keep))
+                keep[i] = _enough(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), similarity)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
 
 
+def linked_pairs(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sets link."""
+    points = sets.select("node", "size", "counts")
+    similar_size = F.least("size_a", "size_b") >= float(similarity) * (1 - 1e-9) * F.greatest("size_a", "size_b")
+    possible = (
+        pairs.join(points.toDF("b", "size_b", "counts_b"), "b")
+        .join(points.toDF("a", "size_a", "counts_a"), "a")
+        .where(similar_size)
+        .select("a", "b", "counts_a", "counts_b")
+        .mapInArrow(_within_bound(similarity), "a bigint, b bigint")
+    )
+    shingles = sets.select("node", "shingles")
+    return (
+        possible.join(shingles.toDF("b", "shingles_b"), "b")
+        .join(shingles.toDF("a", "shingles_a"), "a")
+        .select("a", "b", "shingles_a", "shingles_b")
+        .mapInArrow(_verified(similarity), "a bigint, b bigint")
+    )
+
+
 class CountTree:
     """Leaves of members with similar sizes, boxed by their largest group counts."""
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(s) for s in sets], np.int64)
-        shift = np.uint64(64 - COUNT_GROUPS.bit_length() + 1)
-        self.counts = np.array([np.bincount((s >> shift).astype(np.int64), minlength=COUNT_GROUPS) for s in sets])
+        self.counts = np.array([group_counts(s) for s in sets])
         self.order = np.argsort(self.sizes, kind="stable")
         self.starts = np.arange(0, len(sets), LEAF_MEMBERS)
         self.boxes = np.maximum.reduceat(self.counts[self.order], self.starts)
@@ -347,48 +396,51 @@ def near_duplicates(
         .join(nodes.select("node", "node_doc"), of_node)
         .select("node", F.explode("keys").alias("key"))
     )
-    smallest = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
-    neighbours = written(
-        keyed.join(smallest.select("key", "a"), "key")
-        .where("node != a")
-        .select("a", F.col("node").alias("b"))
-        .distinct(),
-        "shingle_neighbours",
-    )
-    families = connected_components(neighbours, "a", "b").withColumnRenamed("component", "family")
-    member_texts = source.join(nodes.select("node", "node_doc").join(families, "node"), of_node).select("node", "text")
+    of_key = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last"), F.count("*").alias("nodes"))
+    shared = written(keyed.join(of_key.where("a < last").drop("last"), "key").where("node != a"), "shared_keys")
+    first_pairs = written(shared.select("a", F.col("node").alias("b")).distinct(), "first_pairs")
+    compared = first_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = written(
-        member_texts.mapInArrow(_member_sets(shingle_words), "node bigint, shingles binary")
-        .dropDuplicates(["node"])
-        .join(families, "node")
-        .withColumn("size", (F.octet_length("shingles") / 8).cast("long")),
+        source.join(nodes.select("node", "node_doc").join(compared, "node"), of_node)
+        .select("node", "text")
+        .mapInArrow(_member_sets(shingle_words), "node bigint, size bigint, counts binary, shingles binary")
+        .dropDuplicates(["node"]),
         "shingle_sets",
     )
-    sizes = sets.select("node", "size")
-    comparable = (
-        neighbours.join(sizes.toDF("a", "size_a"), "a")
-        .join(sizes.toDF("b", "size_b"), "b")
-        .where(F.least("size_a", "size_b") >= float(threshold) * (1 - 1e-9) * F.greatest("size_a", "size_b"))
+    near = written(linked_pairs(first_pairs, sets, threshold), "first_links")
+
+    # Nodes with the same leader are in one group; keys where all have the
+    # same leader need no further comparison.
+    leaders = near.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("leader"))
+    led = shared.where("nodes > 2").join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+    unsettled = led.groupBy("key").agg(F.min("leader").alias("low"), F.max("leader").alias("high")).where("low < high")
+    unsettled = written(led.join(unsettled.select("key"), "key", "left_semi"), "unsettled_keys")
+    few = unsettled.where(F.col("nodes") <= NODES_OF_SMALL_KEY)
+    further_pairs = (
+        few.select("key", F.col("node").alias("a"), F.col("leader").alias("leader_a"))
+        .join(few.select("key", F.col("node").alias("b"), F.col("leader").alias("leader_b")), "key")
+        .where("a < b and leader_a != leader_b")
         .select("a", "b")
+        .distinct()
     )
-    near = written(
-        comparable.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("shingles_b")), "b")
-        .join(sets.select(F.col("node").alias("a"), "family", F.col("shingles").alias("shingles_a")), "a")
-        .select("family", "a", "b", "shingles_a", "shingles_b")
-        .mapInArrow(_linked_to_neighbour(threshold), "family bigint, a bigint, b bigint"),
-        "shingle_links",
-    )
+    further = written(linked_pairs(further_pairs, sets, threshold), "further_links")
+
+    many = unsettled.where(F.col("nodes") > NODES_OF_SMALL_KEY).select("a", F.col("node").alias("b")).distinct()
+    families = connected_components(many, "a", "b").withColumnRenamed("component", "family")
+    near_family = near.join(families.withColumnRenamed("node", "a"), "a")
     anchors = (
-        near.groupBy("family", "a").agg(F.count("*").alias("links"))
+        near_family.groupBy("family", "a").agg(F.count("*").alias("links"))
         .groupBy("family").agg(F.max_by("a", F.struct("links", "a")).alias("a"))
     )
     anchored = (
-        near.join(anchors, ["family", "a"]).select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        near_family.join(anchors, ["family", "a"]).select("family", F.explode(F.array("a", "b")).alias("node")).distinct()
         .withColumn("anchored", F.lit(True))
     )
     members = _numbered_blocks(
         _by_size(
-            sets.join(anchored, "node", "left").withColumn("anchored", F.coalesce("anchored", F.lit(False))), threshold
+            sets.drop("counts").join(families, "node").join(anchored, ["family", "node"], "left")
+            .withColumn("anchored", F.coalesce("anchored", F.lit(False))),
+            threshold,
         )
     )
     # Loose members meet every block of their family; a loose block is on the
@@ -412,7 +464,7 @@ def near_duplicates(
         )
     )
     inside = pairs.groupBy("family", "with_anchored", "i", "j").applyInArrow(_block_links(threshold), "a bigint, b bigint")
-    groups = connected_components(near.select("a", "b").unionByName(inside), "a", "b")
+    groups = connected_components(near.unionByName(further).unionByName(inside), "a", "b")
     labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     by_set = labelled.join(firsts, "component").select("set_sum", "set_check", "component", "component_id")
