@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from cobuy.llm.line_cleaning import WORD
 from cobuy.llm.tables import written
 
-DOCUMENTS_PER_SHARD = 50_000
-# The smallest target gets at least this many blocks, which bounds rounding.
-BLOCKS_OF_SMALLEST = 64
+DOCUMENTS_PER_SHARD = 4_000
+# A shard gets about this many blocks at least, which bounds rounding.
+BLOCKS_PER_SHARD = 64
 
 
 def mixing_targets(sources: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
@@ -116,15 +116,15 @@ def mix_sources(
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     everything = Window.partitionBy(F.lit(0))
     targets = mixing_targets(totals, weights, share, most)
-    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything)
+    shards = F.ceil(F.col("documents") / DOCUMENTS_PER_SHARD)
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target") / shards)).over(everything)
     targets = targets.withColumn(
-        "block", F.greatest(F.floor(F.coalesce(smallest, F.lit(1.0)) / BLOCKS_OF_SMALLEST), F.lit(1)).cast("long")
+        "block", F.greatest(F.floor(F.coalesce(smallest, F.lit(1.0)) / BLOCKS_PER_SHARD), F.lit(1)).cast("long")
     ).withColumn("blocks", F.round(F.sum("target").over(everything) / F.col("block")).cast("long"))
     sources = written(apportion(targets, [], "target", "blocks"), "source_quotas").withColumnRenamed("quota", "source_blocks")
 
     placed = sizes.alias("d").join(sources.alias("s"), same(F.col("d.source"), F.col("s.source")))
     order = F.xxhash64(F.lit(seed), "doc_id", "text_hash")
-    shards = F.ceil(F.col("documents") / DOCUMENTS_PER_SHARD)
     placed = placed.select(
         "doc_id", "text_hash", "d.source", "size", "source_size", "target", "block", "source_blocks",
         order.alias("order"), F.pmod(order, shards).alias("shard"),
