@@ -64,7 +64,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lang, found in counts.items():
         seen = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(seen)), pa.array(seen, pa.int32()), pa.array(found[seen], pa.int64())],
+            [pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int32()), pa.array(found[seen], pa.int64())],
             ["lang", "bucket", "n"],
         )
 
