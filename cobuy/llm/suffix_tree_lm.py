@@ -1,20 +1,23 @@
 """Scoring text with a probabilistic suffix tree.
 
-Every word (and the end of a text) is a token.  Its probability has two
-factors: that of its *class* after the classes before it, and that of the
-word within its class.  Classes are the most frequent words, one each, and
-bands of similar frequency and spelling for the rest; words seen at most once
-share their class with all unseen words.
-
-Class sequences are modelled by a suffix tree: a context of one or more
-preceding classes is kept if it is frequent enough and the next class is
-distributed differently than after the shorter context.  A token is scored in
-the longest kept context, whose distribution is smoothed with the shorter
-ones.
-
-Word counts cover the whole training text and stay distributed.  Documents
-are handled in blocks; a block asks for the counts of its distinct words only
-and gets them back in one table.
+Every word (and the end of a text) is a token.  Its probability follows from
+the words before it: a context of up to four words is in the tree if the
+training texts hold it often enough and it predicts what follows better than
+the shorter context does.  A token's count in a context is smoothed with its
+probability in the shorter one::
+
+    p(word | context) = (count + strength * p(word | shorter)) / (size + strength)
+
+Each context has the strength that predicts its own occurrences best when the
+occurrence in question is left out.  Below the empty context lies a model of
+spelling, learned from byte pairs of words seen once: the share of all unseen
+words is divided among them by spelling, so the probabilities of all possible
+words still sum to one.
+
+The tree grows with the training texts and stays distributed.  Documents are
+handled in blocks.  A block counts its own words and word sequences, and gets
+back the total counts of those that other blocks hold too, and the contexts of
+the tree that it needs.
 """
 
 from __future__ import annotations
@@ -29,30 +32,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobuy.llm.tables import Shared, written
-from cobuy.llm.words import NOT_SPACE, Words, find_words, text_groups
+from cobuy.llm.words import LOWER, NOT_SPACE, Words, find_words, mix, text_groups
 
 BLOCK_BYTES = 16 << 20
-END_HASH = np.uint64(0x5851F42D4C957F2D)
-
-# Class numbers: the start (in contexts only), the end, frequent words, bands of
-# word counts (the last for words seen once), and unseen words.
-CLASSES = 96
-START, END, FIRST_FREQUENT, FREQUENT_WORDS = 0, 1, 2, 64
-FIRST_BAND, TRAITS, ONCE = FIRST_FREQUENT + FREQUENT_WORDS, 3, 8
-FIRST_ONCE = FIRST_BAND + ONCE * TRAITS
-UNSEEN = FIRST_ONCE + TRAITS
-# In the tree, unseen words count as words seen once.
-TREE_CLASS = np.arange(CLASSES)
-TREE_CLASS[UNSEEN:] -= TRAITS
-# Share of a seen-once class that is left to unseen words.
-UNSEEN_SHARE = 0.5
-
-# A context must make up this share of all tokens, and improve the prediction
-# of what follows it by this many nats.
-LEAST_SHARE = 0.002
-LEAST_GAIN = 100.0
-MOST_CLASSES_BACK = 4
-SMOOTHING = 20.0
+START_HASH, END_HASH = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x5851F42D4C957F2D)
+STEP = np.uint64(0xD6E8FEB86659FD93)
+
+MOST_WORDS_BACK = 4
+# Training texts must hold a context this often.
+LEAST_COUNT = 10
+STRENGTHS = (2.0, 20.0, 200.0, 2000.0)
+# Strength of the shorter contexts while a context is tested.
+TRIAL_STRENGTH = 100.0
+# In spelling, the border of a word counts as a byte of its own.
+BORDER, BYTES = 256, 257
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,277 +57,332 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block, size = block + 1, 0
 
 
-def _tokens(texts: pa.Array):
-    """For each group of texts: first row, words, and their hashes."""
-    for row, data, borders in text_groups(texts):
+@dataclass
+class Tokens:
+    """Tokens of texts one after another, each text behind a start mark.
+
+    ``first`` has the position of every start mark, ``learn`` tells which
+    tokens (and start marks) are of training texts.
+    """
+
+    hashes: np.ndarray
+    first: np.ndarray
+    learn: np.ndarray
+
+    @property
+    def scored(self) -> np.ndarray:
+        scored = np.ones(len(self.hashes), bool)
+        scored[self.first] = False
+        return scored
+
+
+def _token_groups(docs: pa.Table | pa.RecordBatch) -> Iterator[tuple[Words, Tokens]]:
+    learn = np.asarray(docs.column("learn"))
+    for row, data, borders in text_groups(docs.column("text")):
         words = find_words(data, borders, NOT_SPACE)
-        yield row, words, words.hashes()
+        sizes = np.diff(words.first) + 2
+        stop = np.cumsum(sizes)
+        hashes, inner = np.empty(stop[-1], np.uint64), np.ones(stop[-1], bool)
+        inner[stop - sizes] = inner[stop - 1] = False
+        hashes[stop - sizes], hashes[stop - 1], hashes[inner] = START_HASH, END_HASH, words.hashes()
+        yield words, Tokens(hashes, stop - sizes, np.repeat(learn[row : row + len(sizes)], sizes))
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def summed(parts):
-        hashes, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
-        distinct, place = np.unique(hashes, return_inverse=True)
-        return distinct, np.bincount(place, counts, len(distinct)).astype(np.int64)
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(place, counts, len(distinct)).astype(np.int64)
 
-    def result(block, parts):
-        hashes, counts = summed(parts)
-        columns = [pa.array(np.full(len(hashes), block)), pa.array(hashes.view(np.int64)), pa.array(counts)]
-        return pa.RecordBatch.from_arrays(columns, ["block", "word", "n"])
 
-    current, parts = None, []
+def _word_and_pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Training counts of each block's words (``listed``) and pairs of neighbours."""
+
+    def results(block, parts):
+        for listed, counted in zip((True, False), parts, strict=True):
+            keys, counts = _summed(*(np.concatenate(x) for x in zip(*counted, strict=True)))
+            columns = [np.full(len(keys), block), keys.view(np.int64), np.full(len(keys), listed), counts]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "key", "listed", "n"])
+
+    current, parts = None, ([], [])
     for batch in batches:
         blocks = batch.column("block").to_numpy()
         edges = np.flatnonzero(np.concatenate([[True], blocks[1:] != blocks[:-1]])) if len(blocks) else []
         for start, stop in zip(edges, [*edges[1:], len(blocks)], strict=True):
-            if blocks[start] != current and parts:
-                yield result(current, parts)
-                parts = []
+            if blocks[start] != current and parts[0]:
+                yield from results(current, parts)
+                parts = ([], [])
             current = blocks[start]
-            piece = batch.slice(start, stop - start)
-            learn = piece.column("learn").to_numpy(zero_copy_only=False)
-            for row, words, hashes in _tokens(piece.column("text")):
-                own = learn[row : row + len(words.first) - 1]
-                parts.append((hashes, np.repeat(own, np.diff(words.first)).astype(np.int64)))
-                parts.append((np.array([END_HASH]), np.array([own.sum()])))
-            if len(parts) > 16:
-                parts = [summed(parts)]
-    if parts:
-        yield result(current, parts)
+            for _, tokens in _token_groups(batch.slice(start, stop - start)):
+                at = np.flatnonzero(tokens.scored)
+                parts[0].append(_summed(tokens.hashes[at], tokens.learn[at]))
+                parts[1].append(_summed(mix(tokens.hashes[at - 1] * STEP + tokens.hashes[at]), tokens.learn[at]))
+    if parts[0]:
+        yield from results(current, parts)
 
 
 @dataclass
 class Vocabulary:
-    """Number of training tokens, of different ones, and hashes of frequent words."""
+    """Number of training tokens, of different ones and of those seen once, and
+    the log probability (base 10) of each byte after another."""
 
     tokens: int
     distinct: int
-    frequent: np.ndarray
-
-
-def classes_of(words: Words, hashes: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """Class number of every word, from its count and spelling."""
-    rarity = np.log2(max(vocabulary.tokens, 1) / np.maximum(counts, 1))
-    band = np.clip((rarity - 6) / 2.5, 0, ONCE - 1).astype(np.int64)
-    band[counts == 1] = ONCE
-    band[counts == 0] = ONCE + 1
-    trait = np.isin(words.data[words.end - 1], [0x2E, 0x21, 0x3F]).astype(np.int64)
-    foreign = np.concatenate([[0], np.cumsum(words.data >= 0x80)])
-    trait[(foreign[words.end] > foreign[words.start]) & (trait == 0)] = 2
-    found = FIRST_BAND + band * TRAITS + trait
-    if len(vocabulary.frequent):
-        place = np.minimum(np.searchsorted(vocabulary.frequent, hashes), len(vocabulary.frequent) - 1)
-        found = np.where(vocabulary.frequent[place] == hashes, FIRST_FREQUENT + place, found)
-    return found
-
-
-def _class_sequences(shared):
-    schema = pa.schema(
-        [
-            ("doc_id", pa.int64()), ("learn", pa.bool_()), ("n_known", pa.int64()),
-            ("base_score", pa.float64()), ("word_logs", pa.float64()), ("classes", pa.binary()),
-        ]
-    )
+    once: int
+    spelling: np.ndarray
 
-    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        vocabulary = shared.get()
-        known = answers.column("word").to_numpy().view(np.uint64)
-        order = np.argsort(known)
-        known, counts = known[order], answers.column("total").to_numpy()[order]
-        slots = vocabulary.tokens + vocabulary.distinct + 1
-        ends = counts[np.searchsorted(known, END_HASH)] if len(known) else 0
-        rows = []
-        ids, learn = docs.column("doc_id").to_pylist(), docs.column("learn").to_pylist()
-        for row, words, hashes in _tokens(docs.column("text")):
-            count = counts[np.searchsorted(known, hashes)] if len(hashes) else np.zeros(0, np.int64)
-            base = np.concatenate([[0.0], np.cumsum(np.log10((count + 1) / slots))])
-            seen = np.concatenate([[0], np.cumsum(count > 0)])
-            classes = classes_of(words, hashes, count, vocabulary).astype(np.uint8)
-            logs = np.concatenate([[0.0], np.cumsum(np.log10(np.maximum(count, 1)))])
-            for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
-                rows.append(
-                    {
-                        "doc_id": ids[row + i],
-                        "learn": learn[row + i],
-                        "n_known": int(seen[b] - seen[a] + (ends > 0)),
-                        "base_score": float(base[b] - base[a] + np.log10((ends + 1) / slots)),
-                        "classes": classes[a:b].tobytes() + bytes([END]),
-                        "word_logs": float(logs[b] - logs[a]),
-                    }
-                )
-        return pa.Table.from_pylist(rows, schema)
+    def spelled(self, words: Words) -> np.ndarray:
+        """Log probability of every word by its spelling."""
+        low = LOWER[words.data].astype(np.int64)
+        sums = np.concatenate([[0.0, 0.0], np.cumsum(self.spelling[low[:-1], low[1:]])])
+        inside = sums[words.end] - sums[words.start + 1]
+        return self.spelling[BORDER, low[words.start]] + inside + self.spelling[low[words.end - 1], BORDER]
 
-    return run
 
+class Answers:
+    """Values by key, for the keys that a block has been sent."""
 
-@dataclass
-class SuffixTree:
-    """States are contexts; state 0 is the empty one.
+    def __init__(self, answers: pa.Table, column: str):
+        given = answers.filter(answers.column(column).is_valid())
+        keys = given.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], given.column(column).to_numpy()[order]
 
-    ``child[state, c]`` is the context with class ``c`` before it, or -1, and
-    ``probs[state]`` the distribution of the next class.
-    """
+    def get(self, keys: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return otherwise
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[place] == keys, self.values[place], otherwise)
 
-    child: np.ndarray
-    probs: np.ndarray
-
-    def states(self, padded: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Longest context before each position, and its length."""
-        state, length = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-        active = np.arange(len(at))
-        for back in range(1, MOST_CLASSES_BACK + 1):
-            deeper = self.child[state[active], padded[at[active] - back]]
-            active = active[deeper >= 0]
-            state[active], length[active] = deeper[deeper >= 0], back
-        return state, length
 
+@dataclass
+class Sequences:
+    """The different word sequences that end a context of one length with a token.
 
-def _padded(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class sequences one after another, each behind enough start marks.
+    ``one`` is a position of each sequence's last token, ``context`` and
+    ``size`` are the context's hash and count, ``own`` and ``total`` the
+    sequence's training count in the block and everywhere.  ``at`` has all
+    positions, and ``which`` the sequence at each.
+    """
 
-    Returns the classes, the positions of tokens, and each sequence's first token.
+    one: np.ndarray
+    context: np.ndarray
+    size: np.ndarray
+    own: np.ndarray
+    total: np.ndarray
+    at: np.ndarray
+    which: np.ndarray
+
+
+class Block:
+    """The documents of a block, with the total counts of their words."""
+
+    def __init__(self, docs: pa.Table, answers: pa.Table, vocabulary: Vocabulary | None = None):
+        groups, spelled, size = [], [], 0
+        for words, tokens in _token_groups(docs):
+            groups.append((tokens.hashes, tokens.first + size, tokens.learn))
+            size += len(tokens.hashes)
+            if vocabulary:
+                logs = np.full(len(tokens.hashes), vocabulary.spelling[BORDER, BORDER])
+                logs[tokens.scored & (tokens.hashes != END_HASH)] = vocabulary.spelled(words)
+                spelled.append(logs)
+        self.tokens = Tokens(*(np.concatenate(x) for x in zip(*groups, strict=True)))
+        self.scored = self.tokens.scored
+        self.totals = Answers(answers, "total")
+        # A text has one start and one end.
+        hashes = np.where(self.scored, self.tokens.hashes, END_HASH)
+        keys, which = np.unique(hashes, return_inverse=True)
+        own = np.bincount(which, self.tokens.learn & self.scored, len(keys))
+        self.counts = self.totals.get(keys, own)[which]
+        if vocabulary:
+            # Every unseen word takes the whole share of unseen words.
+            self.spelled = np.concatenate(spelled)
+            unseen = max(vocabulary.once, 1)
+            spelling = np.where(self.counts > 0, 0.0, 1.0)
+            self.probs = (self.counts + unseen * spelling) / (vocabulary.tokens + unseen)
+
+    def sequences(self, most_words_back: int = MOST_WORDS_BACK) -> Iterator[Sequences]:
+        """Sequences after frequent contexts of one word, of two, and so on."""
+        hashes, counts = self.tokens.hashes, self.counts
+        for _ in range(most_words_back):
+            at = np.flatnonzero(self.scored[1:] & (counts[:-1] >= LEAST_COUNT)) + 1
+            keys, which = np.unique(mix(hashes[at - 1] * STEP + self.tokens.hashes[at]), return_inverse=True)
+            one = np.empty(len(keys), np.int64)
+            one[which] = at
+            own = np.bincount(which, self.tokens.learn[at], len(keys))
+            total = self.totals.get(keys, own)
+            yield Sequences(one, hashes[one - 1], counts[one - 1], own, total, at, which)
+            hashes, counts = np.zeros(len(hashes), np.uint64), np.zeros(len(counts))
+            hashes[at], counts[at] = keys[which], total[which]
+
+
+def _byte_pairs(docs: pa.Table, once: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and counts of the byte pairs in the words at the marked tokens."""
+    counts, size = np.zeros(BYTES * BYTES, np.int64), 0
+    for words, tokens in _token_groups(docs):
+        inner = tokens.scored & (tokens.hashes != END_HASH)
+        marked = once[size : size + len(inner)][inner]
+        size += len(inner)
+        start, end = words.start[marked], words.end[marked]
+        low = LOWER[words.data].astype(np.int64)
+        second = np.zeros(len(low) + 2, np.int64)
+        second[start + 1] += 1
+        second[end] -= 1
+        second = np.flatnonzero(np.cumsum(second))
+        for codes in (low[second - 1] * BYTES + low[second], BORDER * BYTES + low[start], low[end - 1] * BYTES + BORDER):
+            counts += np.bincount(codes, minlength=len(counts))
+    codes = np.flatnonzero(counts)
+    return codes.astype(np.uint64), counts[codes]
+
+
+def _longer_counts(key, docs: pa.Table, answers: pa.Table) -> pa.Table:
+    """Training counts of a block's sequences of three words and more.
+
+    Only sequences whose neighbouring words all form frequent pairs are
+    counted, as no other can follow a frequent context.  The rows marked as
+    ``listed`` count byte pairs in words that the training texts hold once.
     """
-    marks = np.full(MOST_CLASSES_BACK, START, np.uint8)
-    parts = [np.frombuffer(x.as_buffer(), np.uint8) for x in sequences]
-    padded = np.concatenate([x for part in parts for x in (marks, part)])
-    return padded, np.flatnonzero(padded != START), np.cumsum([0, *map(len, parts[:-1])])
-
-
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about a million tokens each."""
-    start, size = 0, 0
-    for i, value in enumerate(batch.column("classes")):
-        size += len(value.as_buffer())
-        if size >= 1 << 20 or i == batch.num_rows - 1:
-            yield batch.slice(start, i + 1 - start)
-            start, size = i + 1, 0
-
-
-def _context_counts(shared, length: int, first_state: int):
-    """Counts (state, class before it, class after it) for contexts of one length."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared.get()
-        size = (len(tree.child) - first_state) * CLASSES * CLASSES
-        counts = np.zeros(size, np.int64)
-        for batch in batches:
-            for part in _slices(batch):
-                padded, at, _ = _padded(part.column("classes"))
-                padded = TREE_CLASS[padded]
-                state, found = tree.states(padded, at)
-                at, state = at[found == length], state[found == length] - first_state
-                counts += np.bincount((state * CLASSES + padded[at - length - 1]) * CLASSES + padded[at], minlength=size)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[seen])], ["code", "n"])
+    block = Block(docs, answers)
+    pairs = next(block.sequences(1))
+    hashes, frequent = np.zeros(len(block.scored), np.uint64), np.zeros(len(block.scored), bool)
+    hashes[pairs.at] = mix(block.tokens.hashes[pairs.at - 1] * STEP + block.tokens.hashes[pairs.at])
+    frequent[pairs.at] = (pairs.total >= LEAST_COUNT)[pairs.which]
+    after_pair = block.scored & np.concatenate([[False], frequent[:-1]])
+    possible, parts = after_pair, []
+    for _ in range(2, MOST_WORDS_BACK + 1):
+        at = np.flatnonzero(possible)
+        longer = np.zeros(len(hashes), np.uint64)
+        longer[at] = mix(hashes[at - 1] * STEP + block.tokens.hashes[at])
+        parts.append(_summed(longer[at], block.tokens.learn[at]))
+        hashes, possible = longer, after_pair & np.concatenate([[False], possible[:-1]])
+    parts.append(_byte_pairs(docs, (block.counts == 1) & block.tokens.learn))
+    keys, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+    listed = np.arange(len(keys)) >= len(keys) - len(parts[-1][0])
+    columns = [np.full(len(keys), key[0].as_py()), keys.view(np.int64), listed, counts]
+    return pa.table([pa.array(c) for c in columns], ["block", "key", "listed", "n"])
+
+
+def _context_gains(shared):
+    """What each context adds to the log probability of the block's training texts, by strength."""
+
+    def run(key, docs: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(docs, answers, shared.get())
+        contexts, gains = [], []
+        for found in block.sequences():
+            shorter = block.probs[found.one]
+            block.probs[found.at] = ((found.total + TRIAL_STRENGTH * shorter) / (found.size + TRIAL_STRENGTH))[found.which]
+            own = found.own > 0
+            others, size, shorter, weight = found.total[own] - 1, found.size[own] - 1, shorter[own], found.own[own]
+            distinct, which = np.unique(found.context[own], return_inverse=True)
+            contexts.append(distinct)
+            gains.append(
+                [
+                    np.bincount(which, weight * np.log((others + s * shorter) / ((size + s) * shorter)), len(distinct))
+                    for s in STRENGTHS
+                ]
+            )
+            # Texts to score need their contexts too, whether or not they add to the gains.
+            rest = np.setdiff1d(found.context, distinct)
+            contexts.append(rest)
+            gains.append([np.zeros(len(rest))] * len(STRENGTHS))
+        keys = np.concatenate(contexts)
+        columns = [np.full(len(keys), key[0].as_py()), keys.view(np.int64), *(np.concatenate(g) for g in zip(*gains, strict=True))]
+        return pa.table([pa.array(c) for c in columns], ["block", "key", *(f"gain{i}" for i in range(len(STRENGTHS)))])
 
     return run
 
 
-def fit_tree(sequences: DataFrame) -> tuple[SuffixTree, np.ndarray]:
-    """Grows the tree one class of context at a time; also returns class totals.
-
-    Only contexts with LEAST_SHARE of the tokens grow, so a level has at most
-    1 / LEAST_SHARE of them, whatever the size of the corpus.
-    """
-    tree = SuffixTree(np.full((1, CLASSES), -1), np.full((1, CLASSES), 1 / CLASSES))
-    totals, kept, parents, first = np.zeros(CLASSES), [True], [0], 0
-    for length in range(MOST_CLASSES_BACK):
-        counted = sequences.select("classes").mapInArrow(
-            _context_counts(Shared(sequences.sparkSession, tree), length, first), "code bigint, n bigint"
-        )
-        table = counted.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros((len(tree.child) - first, CLASSES, CLASSES))
-        counts.reshape(-1)[table.column("code").to_numpy()] = table.column("n").to_numpy()
-        if length == 0:
-            totals = counts[0].sum(axis=0)
-            tree.probs[0] = (totals + 1 / CLASSES) / (totals.sum() + 1)
-        sizes = counts.sum(axis=2)
-        states, classes = np.nonzero(sizes >= max(LEAST_SHARE * totals.sum(), 1))
-        if not len(states):
-            break
-        following, shorter = counts[states, classes], tree.probs[states + first]
-        size = sizes[states, classes][:, None]
-        gain = np.where(following > 0, following * np.log(np.maximum(following, 1) / size / shorter), 0).sum(axis=1)
-        new = len(tree.child)
-        tree.child[states + first, classes] = np.arange(new, new + len(states))
-        tree.child = np.concatenate([tree.child, np.full((len(states), CLASSES), -1)])
-        tree.probs = np.concatenate([tree.probs, (following + SMOOTHING * shorter) / (size + SMOOTHING)])
-        kept += (gain >= LEAST_GAIN).tolist()
-        parents += (states + first).tolist()
-        first = new
-    # A context that failed the test stays only as a step to longer ones.
-    for state in range(len(kept) - 1, 0, -1):
-        if kept[state]:
-            kept[parents[state]] = True
-        else:
-            tree.child[tree.child == state] = -1
-    return tree, totals
-
-
 def _scores(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, inside = shared.get()
-        logs = np.log10(tree.probs)
-        for batch in batches:
-            for part in _slices(batch):
-                padded, at, first = _padded(part.column("classes"))
-                within = inside[padded[at]]
-                padded = TREE_CLASS[padded]
-                state, _ = tree.states(padded, at)
-                sums = np.add.reduceat(logs[state, padded[at]] + within, first)
-                sizes = np.diff(np.append(first, len(at)))
-                score = sums + part.column("word_logs").to_numpy()
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in ("doc_id", "learn", "n_known", "base_score")), pa.array(sizes, pa.int64()), pa.array(score)],
-                    ["doc_id", "learn", "n_known", "base_score", "n_tokens", "score"],
-                )
+    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        vocabulary = shared.get()
+        block, strengths = Block(docs, answers, vocabulary), Answers(answers, "strength")
+        for found in block.sequences():
+            shorter = block.probs[found.one]
+            strength = strengths.get(found.context, np.full(len(found.context), np.inf))
+            kept = np.isfinite(strength)
+            probs = shorter.copy()
+            probs[kept] = ((found.total + strength * shorter)[kept]) / (found.size + strength)[kept]
+            block.probs[found.at] = probs[found.which]
+        seen, first = block.counts > 0, block.tokens.first
+        base = np.log10((block.counts + 1) / (vocabulary.tokens + vocabulary.distinct + 1))
+        score = np.log10(block.probs)
+
+        def of_texts(values):
+            return np.add.reduceat(np.where(block.scored, values, 0), first)
+
+        columns = {
+            "n_tokens": of_texts(np.ones(len(seen), np.int64)),
+            "n_known": of_texts(seen.astype(np.int64)),
+            "base_score": of_texts(base),
+            "score": of_texts(score),
+            "unseen_base_score": of_texts(np.where(seen, 0, base)),
+            "unseen_score": of_texts(np.where(seen, 0, score)),
+        }
+        return pa.table({"doc_id": docs.column("doc_id"), "learn": docs.column("learn"), **columns})
 
     return run
 
 
+def _with_totals(counts: DataFrame, label: str) -> DataFrame:
+    """Total counts of the keys that several blocks hold, and of all ``listed`` ones."""
+    by_key = Window.partitionBy("key")
+    return written(
+        counts.select(
+            "block",
+            "key",
+            "listed",
+            F.sum("n").over(by_key).alias("total"),
+            F.count("*").over(by_key).alias("blocks"),
+            (F.row_number().over(by_key.orderBy("block")) == 1).alias("first_row"),
+        ).where("listed or blocks > 1"),
+        label,
+    )
+
+
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """Log probability (base 10) of every text, learned from the rows marked by ``learn``.
 
     ``docs`` has ``doc_id`` and ``text``; a null text counts as empty and
     consists of the end token.  Returns ``doc_id``, ``learn``, ``n_tokens``,
     ``n_known`` (tokens that occur in the training texts), ``train_tokens``,
-    ``base_score`` (each token by its own count, with one added) and ``score``.
-    With no training rows, all tokens are unseen.
+    ``base_score`` (each token by its own count, with one added) and ``score``;
+    ``unseen_base_score`` and ``unseen_score`` are the parts of both that come
+    from tokens not in the training texts.  With no training rows, all tokens
+    are unseen.
     """
+    spark = docs.sparkSession
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     blocks = written(
         rows.mapInArrow(_blocks, "doc_id bigint, text string, learn boolean, block bigint"), "text_blocks"
     )
-    by_word = Window.partitionBy("word")
-    counts = written(
-        blocks.mapInArrow(_word_counts, "block bigint, word bigint, n bigint").select(
-            "block",
-            "word",
-            F.sum("n").over(by_word).alias("total"),
-            (F.row_number().over(by_word.orderBy("block")) == 1).alias("first_row"),
-        ),
-        "word_counts",
+    count_columns = "block bigint, key bigint, listed boolean, n bigint"
+    counts = _with_totals(blocks.mapInArrow(_word_and_pair_counts, count_columns), "word_counts")
+    tokens, distinct, once = (
+        counts.where("listed and first_row and total > 0")
+        .agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*"), F.count_if(F.col("total") == 1))
+        .first()
     )
-    words = counts.where("first_row and total > 0")
-    tokens, distinct = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
-    frequent = words.where((F.col("total") * FREQUENT_WORDS > tokens) & (F.col("word") != int(END_HASH.view(np.int64))))
-    hashes = np.array(sorted(np.uint64(row.word % (1 << 64)) for row in frequent.select("word").collect()), np.uint64)
-    vocabulary = Vocabulary(tokens, distinct, hashes)
-    sequences = written(
-        blocks.groupBy("block").cogroup(counts.select("block", "word", "total").groupBy("block")).applyInArrow(
-            _class_sequences(Shared(docs.sparkSession, vocabulary)),
-            "doc_id bigint, learn boolean, n_known bigint, base_score double, word_logs double, classes binary",
-        ),
-        "class_sequences",
+
+    def with_answers(answers):
+        return blocks.groupBy("block").cogroup(answers.groupBy("block"))
+
+    totals = counts.where("blocks > 1").select("block", "key", "total")
+    longer = _with_totals(with_answers(totals).applyInArrow(_longer_counts, count_columns), "sequence_counts")
+    totals = totals.unionByName(longer.where("not listed").select("block", "key", "total"))
+    pairs = longer.where("listed and first_row").select("key", "total").toArrow()
+    spelling = np.ones(BYTES * BYTES)
+    spelling[pairs.column("key").to_numpy()] += pairs.column("total").to_numpy()
+    spelling = spelling.reshape(BYTES, BYTES)
+    vocabulary = Shared(spark, Vocabulary(tokens, distinct, once, np.log10(spelling / spelling.sum(axis=1, keepdims=True))))
+    names = [f"gain{i}" for i in range(len(STRENGTHS))]
+    gains = with_answers(totals).applyInArrow(
+        _context_gains(vocabulary), ", ".join(["block bigint, key bigint", *(f"{name} double" for name in names)])
     )
-    tree, totals = fit_tree(sequences.where("learn"))
-    # A word's share of its class: its count (in word_logs) over the class total.
-    inside = -np.log10(np.maximum(totals, 1))
-    inside[FIRST_ONCE:UNSEEN] += np.log10(1 - UNSEEN_SHARE)
-    inside[UNSEEN:] = np.log10(UNSEEN_SHARE)
-    inside[END] = 0
-    scored = sequences.mapInArrow(
-        _scores(Shared(docs.sparkSession, (tree, inside))),
-        "doc_id bigint, learn boolean, n_known bigint, base_score double, n_tokens bigint, score double",
+    gains = gains.select("block", "key", *(F.sum(name).over(Window.partitionBy("key")).alias(name) for name in names))
+    best = F.greatest(*names)
+    strength = F.coalesce(*(F.when(F.col(name) == best, F.lit(s)) for name, s in zip(names, STRENGTHS, strict=True)))
+    contexts = written(gains.where(best > 0).select("block", "key", strength.alias("strength")), "contexts")
+    scored = with_answers(totals.unionByName(contexts, allowMissingColumns=True)).applyInArrow(
+        _scores(vocabulary),
+        "doc_id bigint, learn boolean, n_tokens bigint, n_known bigint, base_score double, score double,"
+        " unseen_base_score double, unseen_score double",
     )
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))

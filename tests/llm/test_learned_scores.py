@@ -71,3 +71,18 @@ def test_probabilities_of_unseen_texts(spark):
     held_out = [found[i] for i in range(0, 40, 4)]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_rare_phrases_are_contexts_in_any_split(spark):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(400)]
+    texts = [rng.choices(words, k=500) for _ in range(60)]
+    for i in range(0, 60, 3):
+        texts[i][100:103] = ["w7", "w8", "w9"]
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)] + [(100, "w7 w8 w9"), (101, "w7 w8 w10")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = [
+        {r.doc_id: r.score for r in score_texts(docs.repartition(n), F.col("doc_id") < 100).collect()} for n in (1, 7)
+    ]
+    assert found[0] == pytest.approx(found[1])
+    assert found[0][100] > found[0][101] + 1
