@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from cobuy.llm.tables import Shared, written
 from cobuy.llm.words import LOWER, NOT_SPACE, Words, find_words, mix, text_groups
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 START_HASH, END_HASH = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x5851F42D4C957F2D)
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -49,12 +50,11 @@ BORDER, BYTES = 256, 257
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block, size = TaskContext.get().partitionId() << 24, 0
+    first, size = TaskContext.get().partitionId() << 24, 0
     for batch in batches:
-        yield batch.append_column("block", pa.array([block] * batch.num_rows, pa.int64()))
-        size += batch.column("text").nbytes
-        if size >= BLOCK_BYTES:
-            block, size = block + 1, 0
+        ends = size + np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64)
+        yield batch.append_column("block", pa.array(first + ends // BLOCK_BYTES))
+        size = int(ends[-1]) if len(ends) else size
 
 
 @dataclass
@@ -193,10 +193,11 @@ class Block:
         own = np.bincount(which, self.tokens.learn & self.scored, len(keys))
         self.counts = self.totals.get(keys, own)[which]
         if vocabulary:
-            # Every unseen word takes the whole share of unseen words.
+            # The share of unseen words is that of words seen once.  What their
+            # spelling adds is kept apart, as it may be too small for a float.
             self.spelled = np.concatenate(spelled)
             unseen = max(vocabulary.once, 1)
-            spelling = np.where(self.counts > 0, 0.0, 1.0)
+            spelling = np.where(self.counts > 0, 10**self.spelled, 1.0)
             self.probs = (self.counts + unseen * spelling) / (vocabulary.tokens + unseen)
 
     def sequences(self, most_words_back: int = MOST_WORDS_BACK) -> Iterator[Sequences]:
@@ -303,7 +304,7 @@ def _scores(shared):
             block.probs[found.at] = probs[found.which]
         seen, first = block.counts > 0, block.tokens.first
         base = np.log10((block.counts + 1) / (vocabulary.tokens + vocabulary.distinct + 1))
-        score = np.log10(block.probs)
+        score = np.log10(block.probs) + np.where(seen, 0, block.spelled)
 
         def of_texts(values):
             return np.add.reduceat(np.where(block.scored, values, 0), first)

@@ -73,6 +73,18 @@ def test_probabilities_of_unseen_texts(spark):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_unseen_words_share_their_probability(spark):
+    rng = random.Random(5)
+    rows = [(i, text_in("aa", rng)) for i in range(60)] + [(60, "kalomika")]
+    rows += [(100, text_in("aa", rng)), (101, text_in("bb", rng)), (102, "kalomika"), (103, "kalomikq"), (104, "x" * 20_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 100).collect()}
+    assert found[101].n_known == 1 and found[101].score / 61 < found[100].score / 61 - 2
+    assert found[103].score < found[102].score - 1
+    assert math.isfinite(found[104].score) and found[104].score < found[103].score
+    assert found[103].unseen_score < 0 == found[102].unseen_score
+
+
 def test_rare_phrases_are_contexts_in_any_split(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(400)]
