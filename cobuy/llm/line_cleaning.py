@@ -73,31 +73,28 @@ def with_text_measures(docs: DataFrame) -> DataFrame:
         "words",
         count.cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.expr("shiftleft(1L, cast(ceil(log2(size(words) + 1)) as int))").alias("span"),
     )
-    # A window is one long: its hash, with the low bits replaced by its
-    # position (``span`` is a power of two above every position).  Sorted,
-    # equal windows are neighbours that differ in their low bits only.
+    # A window is its hash and its position.  Sorted, equal windows are
+    # neighbours.
     windows = F.transform(
         F.sequence(F.lit(0), count - 3),
-        lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).bitwiseAND(
-            F.lit((1 << 63) - 1) - F.col("span") + 1
-        )
-        + i,
+        lambda i: F.struct(
+            F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("hash"),
+            i.cast("long").alias("at"),
+        ),
     )
+    none = F.array().cast("array<struct<hash:bigint,at:bigint>>")
     row = row.select(
-        "row", "n_words", "word_chars", "span",
-        F.when(count >= 4, F.sort_array(windows)).otherwise(F.array().cast("array<bigint>")).alias("windows"),
+        "row", "n_words", "word_chars", F.when(count >= 4, F.sort_array(windows)).otherwise(none).alias("windows")
     )
     # Outside the array get() is null, which filter() takes as false.
     marked = F.filter(
         "windows",
-        lambda x, k: (x.bitwiseXOR(F.get("windows", k - 1)) < F.col("span"))
-        | (x.bitwiseXOR(F.get("windows", k + 1)) < F.col("span")),
+        lambda x, k: (x["hash"] == F.get("windows", k - 1)["hash"]) | (x["hash"] == F.get("windows", k + 1)["hash"]),
     )
     row = row.select(
         "row", "n_words", "word_chars",
-        F.sort_array(F.transform(marked, lambda x: x.bitwiseAND(F.col("span") - 1))).alias("repeated"),
+        F.sort_array(F.transform(marked, lambda x: x["at"])).alias("repeated"),
     )
     # A window covers three words, less where the next repeated window begins.
     covered = F.aggregate(

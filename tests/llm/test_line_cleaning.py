@@ -30,6 +30,13 @@ def test_measures_match_a_plain_count(spark):
     assert clean_lines(docs.limit(0)).count() == 0
 
 
+def test_long_texts_have_no_false_repeats(spark):
+    # The hashes of the two windows that end in "a b" agree in 46 bits.
+    words = ["13719216", "a", "b", *(f"w{i}" for i in range(70_000)), "24050815", "a", "b"]
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id bigint, text string")
+    assert clean_lines(docs).select("measures.n_repeat_words").first()[0] == 0
+
+
 def test_failing_lines_go_and_bad_documents_are_rejected(spark):
     sentence = " ".join(f"word{i}" for i in range(60)) + "."
     menu = "Home | News | Sport | Contact"
