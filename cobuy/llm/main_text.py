@@ -144,9 +144,6 @@ def content_element(root: Element) -> Element:
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    for element in path:
-        if element.tag in ARTICLE:
-            return element
     # Widen to the outermost element whose own share of the page is as dense
     # as the thinnest element on the way to the body.
     threshold = min(element.density for element in path)

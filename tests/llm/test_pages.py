@@ -26,6 +26,14 @@ def test_article_without_its_surroundings(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_article_split_over_several_elements():
+    lines = [f"Paragraph {i} of a text that goes on in a second element." for i in range(10)]
+    parts = ["".join(f"<p>{line}</p>" for line in half) for half in (lines[:5], lines[5:])]
+    page = f"<body><nav><a href='/'>Home</a></nav><div><article>{parts[0]}</article><article>{parts[1]}</article></div></body>"
+    for html in (page, page.replace("article>", "div>")):
+        assert main_text(html).split("\n") == lines
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long = "é" * 600
     rows = [(1, "a", long), (2, "b", long), (7, None, long), (3, "c", "short"), (4, "d", "short"), (5, "e\r\nf", None), (None, "g", PAGE)]
