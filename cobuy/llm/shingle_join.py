@@ -337,6 +337,22 @@ def _numbered_blocks(members: DataFrame) -> DataFrame:
     )
 
 
+def most_common(counted: DataFrame, most: int) -> DataFrame:
+    """The shingles with the largest counts ``n``, at most ``most`` of them."""
+    levels = counted.groupBy(F.least("n", F.lit(10_000)).alias("n")).agg(F.count("*").alias("shingles")).collect()
+    # The smallest count for which the list still stays within its bound.
+    least, total = None, 0
+    for level in sorted(levels, key=lambda row: -row.n):
+        total += level.shingles
+        if total > most:
+            break
+        least = level.n
+    if least is None:
+        # The top level alone is too large.
+        return counted.orderBy(F.desc("n"), "shingle").limit(most).select("shingle")
+    return counted.where(F.col("n") >= least).select("shingle")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: str = "0.8"
 ) -> DataFrame:
@@ -360,15 +376,7 @@ def near_duplicates(
         .groupBy("shingle").agg(F.sum("n").alias("n")),
         "common_shingles",
     )
-    # The smallest count for which the list still stays within its bound.
-    levels = counted.groupBy(F.least("n", F.lit(10_000)).alias("n")).agg(F.count("*").alias("shingles")).collect()
-    least, total = 10_001, 0
-    for level in sorted(levels, key=lambda row: -row.n):
-        total += level.shingles
-        if total > COMMON_SHINGLES:
-            break
-        least = level.n
-    common = counted.where(F.col("n") >= least).select("shingle").toArrow()
+    common = most_common(counted, COMMON_SHINGLES).toArrow()
     common = Shared(docs.sparkSession, np.sort(common.column("shingle").to_numpy().view(np.uint64)))
     signatures = written(
         source.mapInArrow(

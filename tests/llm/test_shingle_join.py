@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from cobuy.llm.shingle_join import linked_matrix, near_duplicates, without_near_duplicates
+from cobuy.llm.shingle_join import linked_matrix, most_common, near_duplicates, without_near_duplicates
 
 
 def shingles(text, size):
@@ -72,3 +72,10 @@ def test_block_comparison_matches_sets():
     for i, a in enumerate(sets):
         for j, b in enumerate(sets):
             assert found[i, j] == linked(set(a.tolist()), set(b.tolist()), Fraction("0.8"))
+
+
+def test_list_of_common_shingles_is_bounded(spark):
+    counted = spark.range(30).selectExpr("id AS shingle", "20000 + id AS n")
+    assert {r.shingle for r in most_common(counted, 10).collect()} == set(range(20, 30))
+    assert most_common(counted, 30).count() == 30 and most_common(counted.limit(0), 10).count() == 0
+    assert {r.shingle for r in most_common(counted.selectExpr("shingle", "shingle AS n"), 10).collect()} == set(range(20, 30))
