@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.llm.decontamination import find_passages
+from cobuy.llm.embedding_whitening import whiten
 from cobuy.llm.language_mixture import identify_languages, learn_languages
 from cobuy.llm.line_cleaning import clean_lines
 from cobuy.llm.main_text import extract_main_text
@@ -14,7 +15,9 @@ from cobuy.llm.quality_score import fit_model, labelled_sample, score_quality
 from cobuy.llm.shingle_join import near_duplicates
 from cobuy.llm.suffix_tree_lm import score_texts
 from cobuy.llm.tables import read_table
+from cobuy.llm.token_alignment import align_tokenizers
 from cobuy.llm.token_files import read_token_files, token_file_index, write_token_files
+from cobuy.llm.url_filter import judge_urls, site_rules, unwanted_rules
 from cobuy.llm.web_archive import archive_pages, new_archive_folder, read_archives
 from cobuy.sources.store import new_run_dir
 
@@ -111,3 +114,40 @@ def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, with unit variance."""
+    return whiten(read_table(spark, source_dir, "embeddings"), components=4)
+
+
+# Sites and folders with a fixed verdict, whatever the patterns for unwanted pages say.
+SITE_VERDICTS = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether to keep each web page, judged by its URL alone.
+
+    ``rule`` is the site or folder that decided; without one, patterns for
+    unwanted pages do.
+    """
+    rules = spark.createDataFrame(site_rules(*SITE_VERDICTS) + unwanted_rules(), "pattern string, verdict string, rank int")
+    judged = judge_urls(read_table(spark, source_dir, "pages").select("page_id", "url"), rules)
+    return judged.select(
+        "row.page_id",
+        "host",
+        "path",
+        F.when(F.col("decision.rank") == 1, F.substr("decision.pattern", F.lit(3))).alias("rule"),
+        F.coalesce("decision.verdict", F.lit("allow")).alias("verdict"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How byte-level and sentence-piece tokens relate in every document."""
+    return align_tokenizers(read_table(spark, source_dir, "documents"))
