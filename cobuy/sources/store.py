@@ -1,12 +1,14 @@
-"""Tables that jobs write: whole-table snapshots and append-only batches.
+"""Tables that jobs write: snapshots, snapshots with changes, append-only batches.
 
-Both rely only on Spark's file commit protocol: a write job creates its
+All rely only on Spark's file commit protocol: a write job creates its
 ``_SUCCESS`` marker after every task has committed, so a folder without the
 marker is an unfinished write and readers ignore it.
 
 * ``SnapshotTable`` replaces its contents by writing a complete new version
   next to the old one; readers take the newest committed version.  A job
   stopped midway leaves the previous version whole and readable.
+* ``LayeredTable`` is a snapshot table that later runs change in part: each
+  writes a numbered layer on top of the last complete version.
 * ``BatchTable`` grows by batches written to ``batch=<id>`` folders; readers
   take the union of committed batches.  Writing a batch id that is already
   committed does nothing, so replaying a batch after a failure is harmless.
@@ -19,10 +21,13 @@ operator removes them.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 
@@ -100,14 +105,10 @@ class SnapshotTable:
         versions = self.committed_versions()
         return f"{self.root}/{versions[-1]}" if versions else None
 
-    def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def replace(self, df: DataFrame) -> str:
         """Writes ``df`` as the new version; returns its folder."""
-        version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{version}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        path = f"{self.root}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
         return path
 
     def read(self) -> DataFrame:
@@ -117,6 +118,79 @@ class SnapshotTable:
         return self.spark.read.parquet(path)
 
 
+@dataclass(frozen=True, order=True)
+class Layer:
+    """A committed write of a ``LayeredTable``: complete, or a change on top."""
+
+    number: int
+    complete: bool
+    path: str
+    mark: str | None = None
+
+
+class LayeredTable(SnapshotTable):
+    """A snapshot table whose later versions may be written as changes.
+
+    Complete versions lie in ``v=<number>-<run>`` and changes in
+    ``c=<number>-<run>``; a ``-<mark>`` may follow, in which a job keeps how
+    far it got, so that rows and progress are committed together.  The table
+    consists of its newest complete version and the changes with larger
+    numbers.  What a change means for the rows below it is up to the reader.
+
+    A table computed from another one takes over its numbers.  Comparing the
+    newest numbers then tells how much of the other table it reflects, also
+    after a run that stopped between the two.
+    """
+
+    def layers(self) -> list[Layer]:
+        """The layers that make up the table, oldest first."""
+        found = []
+        for name in list_children(self.spark, self.root):
+            parts = re.fullmatch(r"([vc])=(\d+)-[0-9a-f]{8}(?:-(\w+))?", name)
+            if parts and is_committed(self.spark, f"{self.root}/{name}"):
+                found.append(Layer(int(parts[2]), parts[1] == "v", f"{self.root}/{name}", parts[3]))
+        found.sort()
+        base = max((i for i, layer in enumerate(found) if layer.complete), default=None)
+        if base is None:
+            return found
+        return [found[base], *(c for c in found[base + 1 :] if c.number > found[base].number)]
+
+    def newest(self) -> Layer | None:
+        return max(self.layers(), default=None)
+
+    def _write(self, kind: str, df: DataFrame, number: int | None, mark: str | None) -> int:
+        number = time.time_ns() if number is None else number
+        name = f"{kind}={number:020d}-{uuid.uuid4().hex[:8]}{f'-{mark}' if mark else ''}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
+        return number
+
+    def replace(self, df: DataFrame, number: int | None = None, mark: str | None = None) -> int:
+        """Publishes ``df`` as a complete version; returns its number."""
+        return self._write("v", df, number, mark)
+
+    def change(self, df: DataFrame, number: int | None = None, mark: str | None = None) -> int:
+        """Publishes ``df`` on top of the present layers; returns its number."""
+        return self._write("c", df, number, mark)
+
+    def read(self, schema: str | None = None, after: int | None = None) -> DataFrame:
+        """The rows of all layers, or of those with a number above ``after``.
+
+        ``schema`` is needed where there may be no layer yet.
+        """
+        paths = [layer.path for layer in self.layers() if after is None or layer.number > after]
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"no committed version under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*paths)
+
+    @staticmethod
+    def layer_number() -> Column:
+        """The number of the layer that a row read from the table comes from."""
+        return F.regexp_extract("_metadata.file_path", r".*/[vc]=(\d+)-[^/]*/[^/]*$", 1).cast("long")
+
+
 class BatchTable:
     """An append-only table made of committed batches.
 
