@@ -252,6 +252,10 @@ class BatchTable:
         writer.parquet(f"{self.root}/{self.batch_folder_name(batch_id)}/{attempt}")
         return True
 
+    def read_batch(self, batch_id: int, schema: str) -> DataFrame:
+        """The rows of one committed batch, from its folder alone."""
+        return self.spark.read.schema(schema).parquet(self._committed_attempt(self.batch_folder_name(batch_id)))
+
     def read(self, schema: str | None = None, before: int | None = None) -> DataFrame:
         """Union of committed batches, with their id in column ``batch``.
 

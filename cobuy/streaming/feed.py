@@ -10,33 +10,26 @@ through ``foreachBatch``:
    micro-batch id), so later lines can find an order that came earlier;
 2. lines of this batch, and earlier lines still waiting for an order that
    arrived now, are checked (``cobuy.operators.quality``); only the orders
-   these lines name are read back.  Passing lines give purchases, and only
-   pairs not stored yet are appended to the purchase history;
+   these lines name are read back;
 3. every checked line gets a quarantine record; a line's newest record
    decides its state, so a line first held as ``missing_order`` ends with
    its final reason, or none, once its order arrives.  Those records are
-   also where waiting lines are kept, so raw lines are never stored again;
-4. optionally, the shared-buyer count changes of the batch are published
-   (``cobuy.streaming.pairs`` does the same with per-customer state).
+   also where waiting lines are kept, so raw lines are never stored again.
 
 Progress: Spark's checkpoint folder records which files each micro-batch
 read before the batch runs, and every output is written as a batch folder
 named by the micro-batch id.  A restart replays an unfinished micro-batch
 with the same id and files; outputs it had committed are skipped, so no
-purchase is lost or written twice.
+record is lost or written twice.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.operators import incremental as inc
 from cobuy.operators import quality
-from cobuy.operators.pairs import basket_pair_rows
 from cobuy.sources.shop import ORDER_LINES, ORDERS, SCHEMAS, ShopTables
 from cobuy.sources.store import BatchTable
 
@@ -47,7 +40,6 @@ CHECKED_LINE_SCHEMA = "pedxpro_ped_id bigint, pedxpro_pro_id string, line_file s
 # Hash buckets of the order id that the order store and the line records are
 # partitioned by; a micro-batch reads only the buckets its rows fall in.
 DEFAULT_BUCKETS = 16
-PAIR_DELTA_SCHEMA = "item1 bigint, item2 bigint, delta bigint"
 
 _EVENT_COLUMNS = [
     ("ped_id", "bigint"),
@@ -106,18 +98,6 @@ def order_feed_events(
     return as_feed_events(orders, "order").unionByName(as_feed_events(lines, "line"))
 
 
-@dataclass
-class FeedOutputs:
-    """Which outputs a feed maintains besides the quarantine records.
-
-    ``purchases`` stores the purchase history found so far; ``pair_counts``
-    (which needs it) publishes shared-buyer count changes per batch.
-    """
-
-    purchases: bool = True
-    pair_counts: bool = False
-
-
 class OrderFeed:
     """State and per-batch logic of the order feed (see module docstring)."""
 
@@ -127,19 +107,15 @@ class OrderFeed:
         root: str,
         customers: DataFrame,
         products: DataFrame,
-        outputs: FeedOutputs | None = None,
         buckets: int = DEFAULT_BUCKETS,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.customers = customers
         self.products = products
-        self.outputs = outputs or FeedOutputs()
         self.buckets = buckets
         self.orders = BatchTable(spark, f"{self.root}/orders", {"bucket": "int"})
-        self.purchases = BatchTable(spark, f"{self.root}/purchases")
         self.quarantine = BatchTable(spark, f"{self.root}/quarantine", {"bucket": "int"})
-        self.pair_deltas = BatchTable(spark, f"{self.root}/pair_deltas")
 
     @property
     def progress_dir(self) -> str:
@@ -154,8 +130,6 @@ class OrderFeed:
             self._check_lines(batch_id, lines)
         finally:
             events.unpersist()
-        if self.outputs.pair_counts:
-            self._publish_pair_deltas(batch_id)
 
     def _bucket(self, column: str):
         return F.pmod(F.xxhash64(column), F.lit(self.buckets)).cast("int")
@@ -165,10 +139,9 @@ class OrderFeed:
         return [row[0] for row in ids.select(self._bucket(column).alias("b")).distinct().collect()]
 
     def _check_lines(self, batch_id: int, new_lines: DataFrame) -> None:
-        keep_purchases = self.outputs.purchases or self.outputs.pair_counts
-        if self.quarantine.has_batch(batch_id) and (not keep_purchases or self.purchases.has_batch(batch_id)):
+        if self.quarantine.has_batch(batch_id):
             return
-        batch_orders = inc.batch_rows(self.orders, batch_id, ORDER_SCHEMA)
+        batch_orders = self.orders.read_batch(batch_id, ORDER_SCHEMA)
         order_buckets = self._buckets_of(batch_orders, "ped_id")
         earlier_orders = (
             self.orders.read(ORDER_SCHEMA, before=batch_id)
@@ -192,20 +165,9 @@ class OrderFeed:
             .join(to_check.select(F.col("pedxpro_ped_id").alias("ped_id")).distinct(), "ped_id", "left_semi")
         )
         tables = ShopTables(self.customers, self.products, orders, to_check)
-        classified = quality.classify_order_lines(tables, keep=("line_file", "line_row")).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        try:
-            self.quarantine.append(
-                batch_id,
-                classified.select(
-                    "line_file", "line_row", "order_id", "product_text", "reason", self._bucket("order_id").alias("bucket")
-                ),
-            )
-            if keep_purchases:
-                inc.merge_purchases(self.purchases, quality.purchases_from_classified(classified), batch_id)
-        finally:
-            classified.unpersist()
+        classified = quality.classify_order_lines(tables, keep=("line_file", "line_row"))
+        records = classified.select("line_file", "line_row", "order_id", "product_text", "reason")
+        self.quarantine.append(batch_id, records.withColumn("bucket", self._bucket("order_id")))
 
     def _waiting_lines(self, batch_id: int, buckets: list[int]) -> DataFrame:
         """Lines of the given buckets whose newest check, before ``batch_id``,
@@ -223,24 +185,6 @@ class OrderFeed:
             )
         )
 
-    def _publish_pair_deltas(self, batch_id: int) -> None:
-        if self.pair_deltas.has_batch(batch_id):
-            return
-        added = inc.batch_rows(self.purchases, batch_id, inc.PURCHASE_SCHEMA)
-        # Only the baskets of customers who bought something in this batch
-        # can gain pairs.
-        baskets = self.purchase_history().join(added.select("user_id").distinct(), "user_id", "left_semi")
-        rows = basket_pair_rows(baskets, from_rows=added)
-        pairs = rows.select(
-            "user_id", F.least("item1", "item2").alias("item1"), F.greatest("item1", "item2").alias("item2")
-        ).distinct()
-        deltas = pairs.groupBy("item1", "item2").agg(F.count("*").alias("delta"))
-        self.pair_deltas.append(batch_id, deltas)
-
-    def purchase_history(self) -> DataFrame:
-        """Purchases found so far: one row per (user_id, product_id)."""
-        return inc.stored_purchases(self.purchases)
-
     def quarantined(self) -> DataFrame:
         """Lines whose newest check failed: ``order_id``, ``product_text``, ``reason``.
 
@@ -254,11 +198,6 @@ class OrderFeed:
             .select("order_id", "product_text", "reason")
         )
 
-    def pair_counts(self) -> DataFrame:
-        """Shared buyers of every co-purchased pair, summed over batches."""
-        deltas = self.pair_deltas.read(PAIR_DELTA_SCHEMA)
-        return deltas.groupBy("item1", "item2").agg(F.sum("delta").cast("bigint").alias("shared_buyers"))
-
 
 def _columns(schema: str) -> list[str]:
     return [part.split()[0] for part in schema.split(",")]

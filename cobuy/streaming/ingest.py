@@ -29,9 +29,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.functions.text import is_blank, text_to_long
-from cobuy.operators import incremental as inc
+from cobuy.operators.maintenance import (
+    ShopModel,
+    current_pair_counts,
+    current_recommendations,
+    join_layers,
+    merge_purchases,
+    refresh_pair_counts,
+    refresh_recommendations,
+)
 from cobuy.sources.shop import ORDER_LINES, ORDERS, SCHEMAS, ShopTables
-from cobuy.sources.store import BatchTable
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -200,52 +207,56 @@ def run_purchase_ingest(
     return outputs
 
 
-class PurchaseRefresh:
-    """Keeps top-N lists current from the purchase stream (``foreachBatch``).
+class ModelUpdates:
+    """Keeps pair counts, and lists of ``n`` if given, current from the purchase stream.
 
-    Each micro-batch's new purchases are appended to a purchase table keyed
-    by the micro-batch id; the lists they can change are recomputed from the
-    whole history and only changed lists are published
-    (``cobuy.operators.incremental``).  A replayed micro-batch finds its
-    batches committed and writes nothing again.
+    Each micro-batch's new purchases go to the tables that
+    ``cobuy.operators.maintenance`` describes, numbered by the micro-batch.
+    They are paired with their customers' stored baskets by Spark's own
+    joins, so a bulk account is spread over tasks.  A replayed micro-batch
+    finds its purchases stored and only completes what is missing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, n: int = 5):
-        root = root.rstrip("/")
-        self.purchases = BatchTable(spark, f"{root}/purchases")
-        self.recommendations = BatchTable(spark, f"{root}/recommendations")
-        self.n = n
+    def __init__(self, spark: SparkSession, root: str, n: int | None = None):
+        self.model, self.n = ShopModel.at(spark, root), n
 
     def process_batch(self, new_purchases: DataFrame, batch_id: int) -> None:
-        added = inc.merge_purchases(self.purchases, new_purchases, batch_id)
-        inc.refresh_recommendations(
-            self.recommendations, inc.stored_purchases(self.purchases), added, batch_id, self.n
-        )
+        newest = self.model.purchases.newest()
+        if newest is None or newest.number < batch_id:
+            merge_purchases(self.model.purchases, new_purchases, batch_id)
+        refresh_pair_counts(self.model)
+        if self.n is not None:
+            refresh_recommendations(self.model, self.n)
+        join_layers(self.model)
+
+    def pair_counts(self) -> DataFrame:
+        """``item1 < item2`` and the number of customers who bought both."""
+        counts = current_pair_counts(self.model.pair_counts).where("item1 < item2")
+        return counts.withColumnRenamed("shared", "shared_buyers")
 
-    def current(self) -> DataFrame:
-        return inc.current_recommendations(self.recommendations)
+    def recommendations(self) -> DataFrame:
+        return current_recommendations(self.model.recommendations)
 
 
-def run_recommendation_refresh(
+def run_model_updates(
     spark: SparkSession,
     tables: ShopTables,
     orders_path: str,
     lines_path: str,
     root: str,
-    n: int = 5,
+    n: int | None = None,
     max_files_per_trigger: int | None = None,
     state_store: str | None = ROCKSDB_STATE_STORE,
-) -> PurchaseRefresh:
-    """Consumes the available feeds, refreshing lists batch by batch."""
-    refresh = PurchaseRefresh(spark, root, n)
+) -> ModelUpdates:
+    """Consumes the available feeds, updating the tables batch by batch."""
+    updates = ModelUpdates(spark, root, n)
     lines = line_stream(spark, lines_path, max_files_per_trigger)
     orders = order_stream(spark, orders_path, max_files_per_trigger)
     writer = (
         purchase_stream(lines, orders, tables)
-        .writeStream.foreachBatch(refresh.process_batch)
+        .writeStream.foreachBatch(updates.process_batch)
         .option("checkpointLocation", f"{root.rstrip('/')}/_progress")
         .trigger(availableNow=True)
     )
-    query = start_with_state_store(spark, writer, state_store)
-    query.awaitTermination()
-    return refresh
+    start_with_state_store(spark, writer, state_store).awaitTermination()
+    return updates

@@ -15,7 +15,8 @@ from cobuy.operators.purchases import purchase_history
 from cobuy.plans.recommend import recommendations
 from cobuy.sources.shop import load_shop_tables
 from cobuy.streaming import jobs as streams
-from cobuy.streaming.feed import FeedOutputs, OrderFeed, as_feed_events, order_feed_events, run_order_feed
+from cobuy.streaming.feed import OrderFeed, as_feed_events, order_feed_events, run_order_feed
+from cobuy.streaming.ingest import ModelUpdates, run_model_updates
 
 from tests.conftest import normalised
 
@@ -79,35 +80,34 @@ def test_restart_resumes_without_loss_or_duplicates(spark, small_dir):
     tables = load_shop_tables(spark, small_dir)
     feed = OrderFeed(spark, f"{root}/state", tables.customers, tables.products)
     run_order_feed(feed, f"{root}/orders", f"{root}/lines")
-    first = feed.purchase_history().count()
+    first = feed.quarantined().count()
     # More files arrive; a new run resumes from the recorded progress.
     _write_chunks(orders, f"{root}/orders", [(half_o, orders.num_rows)], "b")
     _write_chunks(lines, f"{root}/lines", [(half_l, lines.num_rows)], "b")
     resumed = OrderFeed(spark, f"{root}/state", tables.customers, tables.products)
     run_order_feed(resumed, f"{root}/orders", f"{root}/lines")
-    history = resumed.purchase_history()
-    assert 0 < first < history.count()
-    assert history.count() == history.distinct().count()
-    assert _rows(history) == _rows(purchase_history(tables))
+    assert first > 0
+    assert _rows(resumed.quarantined()) == _rows(quality.quarantined_lines(quality.classify_order_lines(tables)))
 
 
 def test_replayed_batch_changes_nothing(spark, small_dir, feeds):
     tables = load_shop_tables(spark, small_dir)
-    feed = OrderFeed(
-        spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), tables.customers, tables.products,
-        FeedOutputs(pair_counts=True),
-    )
+    feed = OrderFeed(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), tables.customers, tables.products)
+    updates = ModelUpdates(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), n=5)
+    purchases = purchase_history(tables)
     static_orders = spark.read.parquet(f"{feeds}/orders")
     static_lines = spark.read.parquet(f"{feeds}/lines").selectExpr(
         "*", "_metadata.file_path AS line_file", "_metadata.row_index AS line_row"
     )
     events = as_feed_events(static_orders, "order").unionByName(as_feed_events(static_lines, "line"))
-    feed.process_batch(events, 0)
-    before = (_rows(feed.purchase_history()), _rows(feed.pair_counts()), _rows(feed.quarantined()))
-    feed.process_batch(events, 0)
-    after = (_rows(feed.purchase_history()), _rows(feed.pair_counts()), _rows(feed.quarantined()))
-    assert before == after
-    assert before[0] == _rows(purchase_history(tables))
+    results = []
+    for _ in range(2):
+        feed.process_batch(events, 0)
+        updates.process_batch(purchases, 0)
+        results.append([_rows(df) for df in (feed.quarantined(), updates.pair_counts(), updates.recommendations())])
+    assert results[0] == results[1]
+    assert results[0][1] == _rows(copurchase_pairs(purchases))
+    assert results[0][2] == _rows(recommendations(spark, small_dir))
 
 
 def test_events_are_streaming(spark, feeds):
@@ -183,34 +183,7 @@ def test_stateful_ingest_restarts_without_loss_or_duplicates(spark, small_dir):
     assert _rows(rejected.where("reason <> 'unknown_customer'")) == _rows(by_id)
 
 
-class _State:
-    """A stand-in for Spark's GroupState holding one basket."""
-
-    def __init__(self, items=None):
-        self.exists = items is not None
-        self.get = (items,) if items is not None else None
-
-    def update(self, value):
-        self.exists, self.get = True, value
-
-
-def test_new_basket_pairs_emits_each_pair_once():
-    import pandas as pd
-
-    from cobuy.streaming.pairs import new_basket_pairs
-
-    state = _State([10, 20])
-    batch = [pd.DataFrame({"user_id": [1, 1, 1], "product_id": [30, 5, 20]})]
-    out = next(new_basket_pairs((1,), iter(batch), state))
-    assert sorted(zip(out["item1"], out["item2"])) == [(5, 10), (5, 20), (5, 30), (10, 30), (20, 30)]
-    assert sorted(state.get[0]) == [5, 10, 20, 30]
-    again = next(new_basket_pairs((1,), iter([pd.DataFrame({"user_id": [1], "product_id": [30]})]), state))
-    assert len(again) == 0
-
-
 def test_stateful_pair_counts_resume_after_restart(spark, small_dir):
-    from cobuy.streaming.pairs import start_copurchase_counts
-
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     orders = pq.read_table(f"{small_dir}/pedido.parquet")
     lines = pq.read_table(f"{small_dir}/pedxpro.parquet")
@@ -218,10 +191,8 @@ def test_stateful_pair_counts_resume_after_restart(spark, small_dir):
     _write_chunks(orders, f"{root}/orders", [(0, half_o)], "a")
     _write_chunks(lines, f"{root}/lines", [(0, half_l)], "a")
     tables = load_shop_tables(spark, small_dir)
-    query, _ = start_copurchase_counts(spark, tables, f"{root}/orders", f"{root}/lines", f"{root}/state")
-    query.awaitTermination()
+    run_model_updates(spark, tables, f"{root}/orders", f"{root}/lines", f"{root}/state")
     _write_chunks(orders, f"{root}/orders", [(half_o, orders.num_rows)], "b")
     _write_chunks(lines, f"{root}/lines", [(half_l, lines.num_rows)], "b")
-    query, table = start_copurchase_counts(spark, tables, f"{root}/orders", f"{root}/lines", f"{root}/state", 1)
-    query.awaitTermination()
-    assert _rows(table.counts()) == _rows(copurchase_pairs(purchase_history(tables)))
+    updates = run_model_updates(spark, tables, f"{root}/orders", f"{root}/lines", f"{root}/state", max_files_per_trigger=1)
+    assert _rows(updates.pair_counts()) == _rows(copurchase_pairs(purchase_history(tables)))
