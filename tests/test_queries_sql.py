@@ -8,7 +8,18 @@ from __future__ import annotations
 
 import pytest
 
-from cobuy.plans import history, holdout, incremental, jobs, personal, quality, recommend, vectors
+from cobuy.plans import (
+    bundles,
+    history,
+    holdout,
+    incremental,
+    jobs,
+    next_purchases,
+    personal,
+    quality,
+    recommend,
+    vectors,
+)
 from cobuy.streaming import jobs as streams
 from tests.conftest import assert_same_rows, duckdb_rows
 
@@ -51,6 +62,9 @@ QUERIES = {
     "order_line_quarantine": (jobs.order_line_quarantine, jobs.ORDER_LINE_QUARANTINE_SQL),
     "purchase_history_load": (jobs.purchase_history_load, jobs.PURCHASE_HISTORY_LOAD_SQL),
     "recommendation_batch_job": (jobs.recommendation_batch_job, jobs.RECOMMENDATION_BATCH_JOB_SQL),
+    "recommendation_job_from_queries": (jobs.recommendation_job_from_queries, jobs.RECOMMENDATION_BATCH_JOB_SQL),
+    "order_bundles": (bundles.order_bundles, bundles.ORDER_BUNDLES_SQL),
+    "next_purchase_evaluation": (next_purchases.next_purchase_evaluation, next_purchases.NEXT_PURCHASE_EVALUATION_SQL),
     "customer_split": (holdout.customer_split, holdout.CUSTOMER_SPLIT_SQL),
     "train_test_split": (holdout.train_test_split, holdout.TRAIN_TEST_SPLIT_SQL),
     "eligible_test_customers": (holdout.eligible_test_customers, holdout.ELIGIBLE_TEST_CUSTOMERS_SQL),
@@ -98,6 +112,11 @@ ODD = [
     "weighted_item_similarity",
     "recommendations_incremental_refresh",
     "recommendation_changes",
+    "purchase_history_upsert",
+    "recommendation_job_from_queries",
+    "order_bundles",
+    "next_purchase_evaluation",
+    "tied_cut_products",
 ]
 
 
