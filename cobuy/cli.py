@@ -3,7 +3,8 @@
     python -m cobuy.cli recommend  SOURCE TARGET [--top-n 5]
     python -m cobuy.cli evaluate   SOURCE [--top-n 5]
     python -m cobuy.cli quarantine SOURCE TARGET
-    python -m cobuy.cli refresh    SOURCE TARGET --cutoff 2025-07-01T00:00:00Z
+    python -m cobuy.cli update     SOURCE TARGET [--until 2025-07-01T00:00:00Z]
+    python -m cobuy.cli withdraw   SOURCE TARGET
 
 SOURCE holds the exports (usuario, producto, pedido, pedxpro as Parquet).
 Under spark-submit the master comes from the submission; ``--master`` is
@@ -17,9 +18,11 @@ import logging
 
 from pyspark.sql import functions as F
 
+from cobuy.operators.maintenance import ShopModel
 from cobuy.operators.ranking import DEFAULT_TOP_N
 from cobuy.plans import holdout, incremental, jobs
 from cobuy.session import build_session
+from cobuy.sources.shop import load_shop_tables
 
 log = logging.getLogger("cobuy.cli")
 
@@ -43,11 +46,13 @@ def _parser() -> argparse.ArgumentParser:
     quarantine.add_argument("source")
     quarantine.add_argument("target")
 
-    refresh = commands.add_parser("refresh", help="store lists before a cutoff, then refresh with later orders")
-    refresh.add_argument("source")
-    refresh.add_argument("target")
-    refresh.add_argument("--cutoff", default=incremental.DEFAULT_CUTOFF)
-    refresh.add_argument("--top-n", type=int, default=DEFAULT_TOP_N)
+    update = commands.add_parser("update", help="bring the stored tables up to date with newly arrived orders")
+    update.add_argument("--until", default=None, help="take only orders that arrived before this time")
+    withdraw = commands.add_parser("withdraw", help="take back purchases of deleted customers and products")
+    for command in (update, withdraw):
+        command.add_argument("source")
+        command.add_argument("target")
+        command.add_argument("--top-n", type=int, default=DEFAULT_TOP_N)
     return parser
 
 
@@ -62,11 +67,11 @@ def main(argv: list[str] | None = None) -> None:
         holdout.holdout_evaluation_job(spark, args.source, args.top_n)
     elif args.command == "quarantine":
         jobs.order_line_quarantine(spark, args.source, args.target)
-    elif args.command == "refresh":
-        result = incremental.recommendations_incremental_refresh(
-            spark, args.source, args.cutoff, args.target, args.top_n
-        )
-        log.info("recommendation rows after refresh: %d", result.select(F.count("*")).first()[0])
+    elif args.command == "update":
+        tables = load_shop_tables(spark, args.source)
+        incremental.update_recommendations(tables, ShopModel.at(spark, args.target), args.until, args.top_n)
+    elif args.command == "withdraw":
+        incremental.recommendations_withdrawal_refresh(spark, args.source, args.target, args.top_n)
     spark.stop()
 
 

@@ -103,7 +103,7 @@ def test_command_line_arguments():
 
     args = _parser().parse_args(["--master", "local[2]", "recommend", "/in", "/out", "--top-n", "3"])
     assert (args.command, args.source, args.target, args.top_n, args.master) == ("recommend", "/in", "/out", 3, "local[2]")
-    args = _parser().parse_args(["refresh", "/in", "/out", "--cutoff", "2025-01-01T00:00:00Z"])
-    assert args.cutoff == "2025-01-01T00:00:00Z" and args.top_n == 5
+    args = _parser().parse_args(["update", "/in", "/out", "--until", "2025-01-01T00:00:00Z"])
+    assert args.until == "2025-01-01T00:00:00Z" and args.top_n == 5
     with pytest.raises(SystemExit):
         _parser().parse_args(["unknown"])
