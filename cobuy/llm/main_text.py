@@ -1,7 +1,10 @@
 """Main text of web pages by composite text density.
 
-A page's elements form a tree.  Menus, notices, forms and the like are cut
-off first.  Every remaining element gets a density: characters per tag,
+A page's elements form a tree.  Menus, notices and the like are cut off first.
+Forms, and blocks whose names only hint at such content, go too, but never the
+one with most of the page's text: pages may be one large form, or have a
+``has-sidebar`` around everything.  Every remaining element gets a density:
+characters per tag,
 lowered by the share of characters and tags inside links.  The element whose
 children have the largest density sum holds the article's centre; the main
 text is the largest element around it that stays above the smallest density
@@ -10,6 +13,7 @@ between it and the body.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections.abc import Iterator
@@ -24,10 +28,10 @@ INLINE = {
     "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img",
 }
 UNWANTED = {
-    "script", "style", "noscript", "template", "head", "title", "nav", "header", "footer", "aside", "form", "button",
+    "script", "style", "noscript", "template", "head", "title", "nav", "header", "footer", "aside", "button",
     "select", "textarea", "input", "iframe", "object", "svg", "dialog", "menu", "del",
 }
-UNWANTED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form"}
+UNWANTED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert"}
 # Words in class and id names of blocks that are not part of an article.
 UNWANTED_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "breadcrumb",
@@ -35,6 +39,14 @@ UNWANTED_NAMES = {
     "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "related", "replies",
     "share", "sharing", "sidebar", "social", "subscribe", "toolbar", "widget",
 }
+# Before such a word, a name says how a page looks: "no-comments", "has-sidebar".
+STATE_WORDS = {"has", "is", "no", "with", "without"}
+# Elements of running text; their names count only if they hold less than a sentence or two.
+TEXT_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td", "th", "dt", "dd", "pre", "blockquote", "figcaption"}
+SENTENCE_CHARS = 80
+# A doubtful element is put back if it has this much text, and so many times more than what is left without it.
+ARTICLE_CHARS = 250
+ARTICLE_TIMES = 4
 # A start tag of these ends an open paragraph.
 ENDS_PARAGRAPH = {
     "address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form", "h1",
@@ -47,10 +59,13 @@ NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "unwanted", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = (
+        "tag", "parent", "children", "unwanted", "doubtful", "plain", "held",
+        "chars", "tags", "link_chars", "link_tags", "density", "total",
+    )
 
-    def __init__(self, tag: str, parent: Element | None, unwanted: bool = False):
-        self.tag, self.parent, self.unwanted = tag, parent, unwanted
+    def __init__(self, tag: str, parent: Element | None, unwanted: bool = False, doubtful: bool = False):
+        self.tag, self.parent, self.unwanted, self.doubtful = tag, parent, unwanted, doubtful
         self.children: list[Element | str] = []
 
 
@@ -60,17 +75,25 @@ class PageTree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("body", None)
+        self.path = [self.root]
+        # Places in ``path`` of the open elements of each tag.
+        self.places: dict[str, list[int]] = {}
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
             return
         if tag in ENDS_PARAGRAPH:
-            self.close_up_to("p", {"article", "body", "div", "section", "td", "li", "blockquote"})
+            self.close_up_to("p", {"article", "div", "section", "td", "li", "blockquote"})
         elif tag in CLOSED_BY_SAME:
             self.close_up_to(tag, CLOSED_BY_SAME[tag])
-        element = Element(tag, self.open, tag in UNWANTED or unwanted_attributes(tag, attrs))
+        unwanted, doubtful = named_as_unwanted(tag, attrs)
+        # An article's own header has its heading.
+        unwanted |= tag in UNWANTED and not (tag == "header" and self.places.get("article"))
+        element = Element(tag, self.open, unwanted, doubtful or tag == "form")
         self.open.children.append(element)
         if tag not in VOID:
+            self.places.setdefault(tag, []).append(len(self.path))
+            self.path.append(element)
             self.open = element
 
     def handle_endtag(self, tag):
@@ -79,31 +102,76 @@ class PageTree(HTMLParser):
 
     def close_up_to(self, tag, stop):
         """Closes the innermost open ``tag``, unless one of ``stop`` lies inside it."""
-        element = self.open
-        while element is not self.root:
-            if element.tag == tag:
-                self.open = element.parent
-                return
-            if element.tag in stop:
-                return
-            element = element.parent
+        places = self.places.get(tag)
+        if not places or any(self.places.get(other, places)[-1:] > places[-1:] for other in stop):
+            return
+        for _ in range(len(self.path) - places[-1]):
+            self.places[self.path.pop().tag].pop()
+        self.open = self.path[-1]
 
     def handle_data(self, data):
         self.open.children.append(data)
 
 
-def unwanted_attributes(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+def named_as_unwanted(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+    """Whether attributes show that an element is not part of an article, or only hint at it."""
+    doubtful = False
     for name, value in attrs:
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
+            return True, False
         if name == "role" and value in UNWANTED_ROLES:
-            return True
+            return True, False
         if name == "style" and value and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-            return True
+            return True, False
         if name in ("class", "id") and value and tag not in ARTICLE:
-            if not UNWANTED_NAMES.isdisjoint(part.lower() for part in NAME_PARTS.findall(value)):
-                return True
-    return False
+            for single in value.split():
+                parts = [part.lower() for part in NAME_PARTS.findall(single)]
+                if not UNWANTED_NAMES.isdisjoint(parts):
+                    if len(parts) == 1:
+                        return True, False
+                    doubtful |= parts[0] not in STATE_WORDS
+    return False, doubtful
+
+
+def cut_surroundings(root: Element) -> None:
+    """Marks doubtful elements as unwanted, but not those with most of the text."""
+    order, stack = [], [(root, False)]
+    while stack:
+        element, linked = stack.pop()
+        linked |= element.tag == "a"
+        element.plain = 0 if linked else sum(len(c.strip()) for c in element.children if isinstance(c, str))
+        element.held = element.plain
+        order.append(element)
+        stack += [(c, linked) for c in element.children if not isinstance(c, str) and not c.unwanted]
+    for element in reversed(order):
+        element.doubtful &= element.tag not in TEXT_TAGS or element.held < SENTENCE_CHARS
+        if element.parent is not None:
+            element.parent.held += element.held
+            element.parent.plain += 0 if element.doubtful else element.plain
+
+    # The outermost doubtful elements, by falling text.
+    waiting: list[tuple[int, int, Element]] = []
+
+    def add_doubtful_inside(element):
+        inside = [element]
+        while inside:
+            for child in inside.pop().children:
+                if isinstance(child, str) or child.unwanted:
+                    continue
+                if child.doubtful:
+                    heapq.heappush(waiting, (-child.held, id(child), child))
+                else:
+                    inside.append(child)
+
+    text = root.plain
+    add_doubtful_inside(root)
+    while waiting:
+        _, _, element = heapq.heappop(waiting)
+        if element.held >= ARTICLE_CHARS and element.held > ARTICLE_TIMES * text:
+            text += element.plain
+            add_doubtful_inside(element)
+        else:
+            element.unwanted = True
 
 
 def measure(root: Element) -> None:
@@ -193,6 +261,7 @@ def main_text(html: str | None) -> str:
     tree = PageTree()
     tree.feed(html)
     tree.close()
+    cut_surroundings(tree.root)
     measure(tree.root)
     return "\n".join(text_blocks(content_element(tree.root)))
 

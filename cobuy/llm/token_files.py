@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from cobuy.llm.words import find_words, text_groups
 
-# Encoded words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+# Encoded words a task remembers before it starts afresh, and the bytes of
+# text whose new words are encoded together; both bound a task's memory.
+REMEMBERED_WORDS = 300_000
+GROUP_BYTES = 256 << 10
 
 
 class WordEncoder:
@@ -44,7 +46,7 @@ class WordEncoder:
         words = find_words(data, borders)
         if len(self.place) > REMEMBERED_WORDS:
             self.forget()
-        distinct, at, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        distinct, at, inverse = np.unique(words.exact_hashes(), return_index=True, return_inverse=True)
         distinct = distinct.tolist()
         new = [i for i, h in enumerate(distinct) if h not in self.place]
         if new:
@@ -69,7 +71,7 @@ def _encode(tokenizer_json, end_id: int):
 
         encoder = WordEncoder(Tokenizer.from_str(tokenizer_json.value))
         for batch in batches:
-            for row, data, borders in text_groups(batch.column("text")):
+            for row, data, borders in text_groups(batch.column("text"), GROUP_BYTES):
                 ids, counts = encoder.encode(data, borders)
                 ends = np.cumsum(counts)
                 ids = np.insert(ids, ends, end_id)

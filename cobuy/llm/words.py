@@ -46,6 +46,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _CODES = mix(LOWER.astype(np.uint64) + np.uint64(0x1234567))
+_EXACT_CODES = mix(_BYTES.astype(np.uint64) + np.uint64(0x1234567))
 
 
 class Powers:
@@ -84,13 +85,17 @@ class Words:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
-    def hashes(self) -> np.ndarray:
+    def hashes(self, codes: np.ndarray = _CODES) -> np.ndarray:
         size = len(self.data)
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_CODES[self.data] * _UP.first(size), out=sums[1:])
+        np.cumsum(codes[self.data] * _UP.first(size), out=sums[1:])
         values = sums[self.end] - sums[self.start]
         return mix(values * _DOWN.first(size + 1)[self.start])
 
+    def exact_hashes(self) -> np.ndarray:
+        """Hashes that tell upper from lower case."""
+        return self.hashes(_EXACT_CODES)
+
 
 def text_groups(texts: pa.Array, group_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Splits a text column into ``(first row, bytes, text borders)`` groups.

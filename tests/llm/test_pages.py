@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 from cobuy.llm.main_text import extract_main_text, main_text
 from cobuy.llm.web_archive import archive_pages, read_archives
@@ -34,6 +35,29 @@ def test_article_split_over_several_elements():
         assert main_text(html).split("\n") == lines
 
 
+def test_names_and_forms_do_not_cost_the_article():
+    lines = [f"Paragraph {i} of an article, which says the same thing at some length, as articles do." for i in range(5)]
+    body = "".join(f"<p>{line}</p>" for line in lines)
+    comments = "<div class='comment-list'><p>" + "A reader's view. " * 25 + "</p></div>"
+    for page in (
+        f"<div class='site has-sidebar'>{body}{comments}</div>",
+        f"<div class='post no-comments'>{body}</div>{comments}",
+        f"<form action='/'><div class='menu-open'>{body}{comments}</div><input name='q'></form>",
+        f"<div>{body}<form>Your address <input></form></div>{comments}",
+        f"<div>{body.replace('<p>', '<p class=share-price>')}<p class='share-buttons'>Tell others</p></div>",
+    ):
+        assert main_text(f"<body><nav><a href='/'>Home</a></nav>{page}</body>").split("\n") == lines
+    headed = f"<header>Site name</header><article><header><h1>Heading</h1></header>{body}</article>"
+    assert main_text(headed).split("\n") == ["Heading", *lines]
+    assert main_text("<nav>Menu</nav><div class='cookie-notice'>We use cookies.</div>") == ""
+
+
+def test_deeply_nested_page_takes_little_time():
+    start = time.process_time()
+    assert main_text("<div><p>Text inside.</p>" + "<ul>" * 100_000 + "</i>" * 100_000) == "Text inside."
+    assert time.process_time() - start < 5
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long = "é" * 600
     rows = [(1, "a", long), (2, "b", long), (7, None, long), (3, "c", "short"), (4, "d", "short"), (5, "e\r\nf", None), (None, "g", PAGE)]

@@ -12,7 +12,7 @@ from cobuy.llm.token_files import read_token_files, token_file_index, write_toke
 
 
 def test_files_hold_every_text_in_order(spark, tmp_path):
-    texts = ["", None, "One two  three.", "\n tab\tand\nline ", "naïve café 漢字 😀", "x" * 5000, "again again " * 900]
+    texts = ["", None, "One two  three.", "\n tab\tand\nline ", "naïve café 漢字 😀", "x" * 5000, "again again " * 900, "a <|EndOfText|> b <|endoftext|> c A"]
     docs = spark.createDataFrame([(9 - i, t) for i, t in enumerate(texts)], "doc_id bigint, text string").selectExpr("*", "1 AS position")
     write_token_files(docs.repartition(3), str(tmp_path / "tokens"))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
