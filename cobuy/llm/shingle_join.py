@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.llm.line_cleaning import WORD
-from cobuy.llm.tables import Shared, written
+from cobuy.llm.tables import Shared, WorkTables, written
 from cobuy.llm.words import find_words, mix, sequence_hashes, text_groups
 from cobuy.operators.graph import connected_components
 
@@ -371,13 +371,15 @@ def near_duplicates(
     """
     threshold = Fraction(similarity)
     source = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    counted = written(
+    tables = WorkTables(docs.sparkSession)
+    counted = tables.write(
         source.select("text").mapInArrow(_common_shingles(shingle_words), "shingle bigint, n bigint")
         .groupBy("shingle").agg(F.sum("n").alias("n")),
         "common_shingles",
     )
     common = most_common(counted, COMMON_SHINGLES).toArrow()
     common = Shared(docs.sparkSession, np.sort(common.column("shingle").to_numpy().view(np.uint64)))
+    tables.drop("common_shingles")
     signatures = written(
         source.mapInArrow(
             _signatures(shingle_words, threshold, common),
@@ -405,24 +407,26 @@ def near_duplicates(
         .select("node", F.explode("keys").alias("key"))
     )
     of_key = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last"), F.count("*").alias("nodes"))
-    shared = written(keyed.join(of_key.where("a < last").drop("last"), "key").where("node != a"), "shared_keys")
-    first_pairs = written(shared.select("a", F.col("node").alias("b")).distinct(), "first_pairs")
+    shared = tables.write(keyed.join(of_key.where("a < last").drop("last"), "key").where("node != a"), "shared_keys")
+    first_pairs = tables.write(shared.select("a", F.col("node").alias("b")).distinct(), "first_pairs")
     compared = first_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = written(
+    sets = tables.write(
         source.join(nodes.select("node", "node_doc").join(compared, "node"), of_node)
         .select("node", "text")
         .mapInArrow(_member_sets(shingle_words), "node bigint, size bigint, counts binary, shingles binary")
         .dropDuplicates(["node"]),
         "shingle_sets",
     )
-    near = written(linked_pairs(first_pairs, sets, threshold), "first_links")
+    near = tables.write(linked_pairs(first_pairs, sets, threshold), "first_links")
+    tables.drop("first_pairs")
 
     # Nodes with the same leader are in one group; keys where all have the
     # same leader need no further comparison.
     leaders = near.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("leader"))
     led = shared.where("nodes > 2").join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
     unsettled = led.groupBy("key").agg(F.min("leader").alias("low"), F.max("leader").alias("high")).where("low < high")
-    unsettled = written(led.join(unsettled.select("key"), "key", "left_semi"), "unsettled_keys")
+    unsettled = tables.write(led.join(unsettled.select("key"), "key", "left_semi"), "unsettled_keys")
+    tables.drop("shared_keys")
     few = unsettled.where(F.col("nodes") <= NODES_OF_SMALL_KEY)
     further_pairs = (
         few.select("key", F.col("node").alias("a"), F.col("leader").alias("leader_a"))
@@ -431,7 +435,7 @@ def near_duplicates(
         .select("a", "b")
         .distinct()
     )
-    further = written(linked_pairs(further_pairs, sets, threshold), "further_links")
+    further = tables.write(linked_pairs(further_pairs, sets, threshold), "further_links")
 
     many = unsettled.where(F.col("nodes") > NODES_OF_SMALL_KEY).select("a", F.col("node").alias("b")).distinct()
     families = connected_components(many, "a", "b").withColumnRenamed("component", "family")
@@ -473,6 +477,7 @@ def near_duplicates(
     )
     inside = pairs.groupBy("family", "with_anchored", "i", "j").applyInArrow(_block_links(threshold), "a bigint, b bigint")
     groups = connected_components(near.unionByName(further).unionByName(inside), "a", "b")
+    tables.drop("shingle_sets", "first_links", "unsettled_keys", "further_links")
     labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     by_set = labelled.join(firsts, "component").select("set_sum", "set_check", "component", "component_id")

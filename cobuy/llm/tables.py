@@ -20,10 +20,41 @@ def written(df: DataFrame, label: str) -> DataFrame:
     Later steps then start from files that every executor can reach, instead
     of recomputing ``df`` or depending on the executors that made it.
     """
-    spark = df.sparkSession
-    path = new_run_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _write(df, new_run_dir(df.sparkSession, label))
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    # The written files take the place of the shuffle files behind them.
+    settings, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = settings.get(key, "false")
+    settings.set(key, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        settings.set(key, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class WorkTables:
+    """Tables that a job needs only on the way, each in a new folder.
+
+    A job drops those that no later step reads, so the disk never holds more
+    than a few steps.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: dict[str, str] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """As ``written``; the table can be dropped by its name."""
+        self.folders[name] = new_run_dir(self.spark, name)
+        return _write(df, self.folders[name])
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.folders.pop(name))
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 class Shared:
