@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cobuy.llm.tables import Shared, written
+from cobuy.llm.tables import Shared, WorkTables
 from cobuy.llm.words import LOWER, NOT_SPACE, Words, find_words, mix, text_groups
 
 BLOCK_BYTES = 8 << 20
@@ -276,14 +276,14 @@ def _context_gains(shared):
             contexts.append(distinct)
             gains.append(
                 [
-                    np.bincount(which, weight * np.log((others + s * shorter) / ((size + s) * shorter)), len(distinct))
+                    np.bincount(which, weight * np.log((others + s * shorter) / ((size + s) * shorter)), len(distinct)).astype(np.float32)
                     for s in STRENGTHS
                 ]
             )
             # Texts to score need their contexts too, whether or not they add to the gains.
             rest = np.setdiff1d(found.context, distinct)
             contexts.append(rest)
-            gains.append([np.zeros(len(rest))] * len(STRENGTHS))
+            gains.append([np.zeros(len(rest), np.float32)] * len(STRENGTHS))
         keys = np.concatenate(contexts)
         columns = [np.full(len(keys), key[0].as_py()), keys.view(np.int64), *(np.concatenate(g) for g in zip(*gains, strict=True))]
         return pa.table([pa.array(c) for c in columns], ["block", "key", *(f"gain{i}" for i in range(len(STRENGTHS)))])
@@ -322,20 +322,18 @@ def _scores(shared):
     return run
 
 
-def _with_totals(counts: DataFrame, label: str) -> DataFrame:
-    """Total counts of the keys that several blocks hold, and of all ``listed`` ones."""
+def _with_totals(counts: DataFrame) -> DataFrame:
+    """Total counts of all ``listed`` keys, and of those that other blocks count too (``shared``)."""
     by_key = Window.partitionBy("key")
-    return written(
-        counts.select(
-            "block",
-            "key",
-            "listed",
-            F.sum("n").over(by_key).alias("total"),
-            F.count("*").over(by_key).alias("blocks"),
-            (F.row_number().over(by_key.orderBy("block")) == 1).alias("first_row"),
-        ).where("listed or blocks > 1"),
-        label,
+    totals = counts.select(
+        "block",
+        "key",
+        "listed",
+        "n",
+        F.sum("n").over(by_key).alias("total"),
+        (F.row_number().over(by_key.orderBy("block")) == 1).alias("first_row"),
     )
+    return totals.withColumn("shared", F.col("total") > F.col("n")).where("listed or shared").drop("n")
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -350,12 +348,13 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     are unseen.
     """
     spark = docs.sparkSession
+    tables = WorkTables(spark)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    blocks = written(
+    blocks = tables.write(
         rows.mapInArrow(_blocks, "doc_id bigint, text string, learn boolean, block bigint"), "text_blocks"
     )
     count_columns = "block bigint, key bigint, listed boolean, n bigint"
-    counts = _with_totals(blocks.mapInArrow(_word_and_pair_counts, count_columns), "word_counts")
+    counts = tables.write(_with_totals(blocks.mapInArrow(_word_and_pair_counts, count_columns)), "word_counts")
     tokens, distinct, once = (
         counts.where("listed and first_row and total > 0")
         .agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*"), F.count_if(F.col("total") == 1))
@@ -365,8 +364,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     def with_answers(answers):
         return blocks.groupBy("block").cogroup(answers.groupBy("block"))
 
-    totals = counts.where("blocks > 1").select("block", "key", "total")
-    longer = _with_totals(with_answers(totals).applyInArrow(_longer_counts, count_columns), "sequence_counts")
+    totals = counts.where("shared").select("block", "key", "total")
+    longer = tables.write(_with_totals(with_answers(totals).applyInArrow(_longer_counts, count_columns)), "sequence_counts")
     totals = totals.unionByName(longer.where("not listed").select("block", "key", "total"))
     pairs = longer.where("listed and first_row").select("key", "total").toArrow()
     spelling = np.ones(BYTES * BYTES)
@@ -375,12 +374,12 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     vocabulary = Shared(spark, Vocabulary(tokens, distinct, once, np.log10(spelling / spelling.sum(axis=1, keepdims=True))))
     names = [f"gain{i}" for i in range(len(STRENGTHS))]
     gains = with_answers(totals).applyInArrow(
-        _context_gains(vocabulary), ", ".join(["block bigint, key bigint", *(f"{name} double" for name in names)])
+        _context_gains(vocabulary), ", ".join(["block bigint, key bigint", *(f"{name} float" for name in names)])
     )
     gains = gains.select("block", "key", *(F.sum(name).over(Window.partitionBy("key")).alias(name) for name in names))
     best = F.greatest(*names)
     strength = F.coalesce(*(F.when(F.col(name) == best, F.lit(s)) for name, s in zip(names, STRENGTHS, strict=True)))
-    contexts = written(gains.where(best > 0).select("block", "key", strength.alias("strength")), "contexts")
+    contexts = tables.write(gains.where(best > 0).select("block", "key", strength.alias("strength")), "contexts")
     scored = with_answers(totals.unionByName(contexts, allowMissingColumns=True)).applyInArrow(
         _scores(vocabulary),
         "doc_id bigint, learn boolean, n_tokens bigint, n_known bigint, base_score double, score double,"
