@@ -410,11 +410,14 @@ def near_duplicates(
     shared = tables.write(keyed.join(of_key.where("a < last").drop("last"), "key").where("node != a"), "shared_keys")
     first_pairs = tables.write(shared.select("a", F.col("node").alias("b")).distinct(), "first_pairs")
     compared = first_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # Joined and freed of repeated rows by one key, so texts are shuffled once.
+    chosen = nodes.join(compared, "node").select("node", F.xxhash64("node_doc", "node").alias("identity"))
     sets = tables.write(
-        source.join(nodes.select("node", "node_doc").join(compared, "node"), of_node)
+        source.select("text", F.xxhash64("doc_id", "text_hash").alias("identity"))
+        .join(chosen, "identity")
+        .dropDuplicates(["identity"])
         .select("node", "text")
-        .mapInArrow(_member_sets(shingle_words), "node bigint, size bigint, counts binary, shingles binary")
-        .dropDuplicates(["node"]),
+        .mapInArrow(_member_sets(shingle_words), "node bigint, size bigint, counts binary, shingles binary"),
         "shingle_sets",
     )
     near = tables.write(linked_pairs(first_pairs, sets, threshold), "first_links")
