@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,20 @@ from pyspark.sql import functions as F
 
 from cobuy.llm.words import find_words, text_groups
 
-# Encoded words a task remembers before it starts afresh, and the bytes of
-# text whose new words are encoded together; both bound a task's memory.
-REMEMBERED_WORDS = 300_000
-GROUP_BYTES = 256 << 10
+# Encoded words that a task remembers, and the bytes of text whose new words are
+# encoded together; both bound a task's memory.
+REMEMBERED_WORDS = 400_000
+GROUP_BYTES = 512 << 10
+
+
+def _positions(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All positions of the ranges that begin at ``start``, one range after another."""
+    ends = np.cumsum(size)
+    return np.arange(size.sum()) - np.repeat(ends - size - start, size)
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts word by word and remembers the ids of words.
 
     Right for tokenizers that treat white space as a border and drop it:
     there a text's ids are the ids of its words, one after another.
@@ -34,39 +41,52 @@ class WordEncoder:
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
-        self.forget()
+        # Hashes of remembered words in order, where their ids lie, and in how many groups they were found.
+        self.words = np.zeros(0, np.uint64)
+        self.start, self.size, self.uses = (np.zeros(0, np.int64) for _ in range(3))
+        self.ids = np.zeros(0, np.int32)
+
+    def remember(self, hashes: np.ndarray, texts: list[str]) -> None:
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        at = np.searchsorted(self.words, hashes)
+        self.words = np.insert(self.words, at, hashes)
+        self.start = np.insert(self.start, at, len(self.ids) + np.cumsum(size) - size)
+        self.size, self.uses = np.insert(self.size, at, size), np.insert(self.uses, at, 0)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32, int(size.sum()))])
 
     def forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids = np.zeros(0, np.int32)
-        self.start = np.zeros(1, np.int64)
+        """Drops words found in one group only; all of them if the others are too many."""
+        kept = self.uses > 1
+        if 2 * kept.sum() > REMEMBERED_WORDS:
+            kept[:] = False
+        self.words, self.start, self.size, self.uses = (x[kept] for x in (self.words, self.start, self.size, self.uses))
+        self.ids = self.ids[_positions(self.start, self.size)]
+        self.start = np.cumsum(self.size) - self.size
 
     def encode(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a group of texts, and the number of ids of each text."""
         words = find_words(data, borders)
-        if len(self.place) > REMEMBERED_WORDS:
+        if len(self.words) > REMEMBERED_WORDS:
             self.forget()
         distinct, at, inverse = np.unique(words.exact_hashes(), return_index=True, return_inverse=True)
-        distinct = distinct.tolist()
-        new = [i for i, h in enumerate(distinct) if h not in self.place]
-        if new:
+        new = np.flatnonzero(~np.isin(distinct, self.words, assume_unique=True))
+        if len(new):
             raw = data.tobytes()
-            texts = [raw[words.start[i] : words.end[i]].decode() for i in at[new]]
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            self.place.update(zip((distinct[i] for i in new), range(len(self.place), len(self.place) + len(new)), strict=True))
-            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(sizes)])
-            flat = np.fromiter((x for ids in encoded for x in ids), np.int32, int(sizes.sum()))
-            self.ids = np.concatenate([self.ids, flat])
-        word = np.fromiter((self.place[h] for h in distinct), np.int64, len(distinct))[inverse]
-        size = self.start[word + 1] - self.start[word]
+            borders_of_new = zip(words.start[at[new]].tolist(), words.end[at[new]].tolist(), strict=True)
+            self.remember(distinct[new], [raw[a:b].decode() for a, b in borders_of_new])
+        place = np.searchsorted(self.words, distinct)
+        self.uses[place] += 1
+        word = place[inverse]
+        size = self.size[word]
         ends = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.arange(ends[-1]) - np.repeat(ends[:-1] - self.start[word], size)]
-        return ids, np.diff(ends[words.first])
+        return self.ids[_positions(self.start[word], size)], np.diff(ends[words.first])
 
 
 def _encode(tokenizer_json, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs a task for each core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         encoder = WordEncoder(Tokenizer.from_str(tokenizer_json.value))

@@ -60,7 +60,7 @@ class Powers:
 
     def first(self, size: int) -> np.ndarray:
         if len(self.values) < size:
-            steps = np.full(max(size, CHUNK_BYTES * 2), self.base, np.uint64)
+            steps = np.full(size + size // 4, self.base, np.uint64)
             steps[0] = 1
             self.values = np.cumprod(steps, dtype=np.uint64)
         return self.values[:size]
