@@ -451,36 +451,44 @@ def near_duplicates(
         near_family.join(anchors, ["family", "a"]).select("family", F.explode(F.array("a", "b")).alias("node")).distinct()
         .withColumn("anchored", F.lit(True))
     )
+    # Blocks are laid out without the sets, which join their blocks at the end.
     members = _numbered_blocks(
         _by_size(
-            sets.drop("counts").join(families, "node").join(anchored, ["family", "node"], "left")
+            sets.select("node", "size").join(families, "node").join(anchored, ["family", "node"], "left")
             .withColumn("anchored", F.coalesce("anchored", F.lit(False))),
             threshold,
         )
     )
+    members = tables.write(members, "family_blocks")
     # Loose members meet every block of their family; a loose block is on the
     # left side once per other block, and alone when compared with itself.
     loose, others = members.where("not anchored"), members.where("anchored")
     pairs = (
         loose.select("*", F.explode(F.sequence(F.lit(0), F.col("loose_blocks") - 1)).alias("other"))
         .select(
-            "family", "node", "shingles", F.lit(False).alias("with_anchored"),
+            "family", "node", F.lit(False).alias("with_anchored"),
             F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
             (F.col("block") <= F.col("other")).alias("left_side"),
         )
         .unionByName(
             loose.where("anchored_blocks > 0")
             .select("*", F.explode(F.sequence(F.lit(0), F.col("anchored_blocks") - 1)).alias("j"))
-            .select("family", "node", "shingles", F.lit(True).alias("with_anchored"), F.col("block").alias("i"), "j", F.lit(True).alias("left_side"))
+            .select("family", "node", F.lit(True).alias("with_anchored"), F.col("block").alias("i"), "j", F.lit(True).alias("left_side"))
         )
         .unionByName(
             others.select("*", F.explode(F.sequence(F.lit(0), F.col("loose_blocks") - 1)).alias("i"))
-            .select("family", "node", "shingles", F.lit(True).alias("with_anchored"), "i", F.col("block").alias("j"), F.lit(False).alias("left_side"))
+            .select("family", "node", F.lit(True).alias("with_anchored"), "i", F.col("block").alias("j"), F.lit(False).alias("left_side"))
         )
     )
-    inside = pairs.groupBy("family", "with_anchored", "i", "j").applyInArrow(_block_links(threshold), "a bigint, b bigint")
+    inside = tables.write(
+        pairs.join(sets.select("node", "shingles"), "node")
+        .groupBy("family", "with_anchored", "i", "j")
+        .applyInArrow(_block_links(threshold), "a bigint, b bigint"),
+        "family_links",
+    )
+    tables.drop("shingle_sets", "family_blocks")
     groups = connected_components(near.unionByName(further).unionByName(inside), "a", "b")
-    tables.drop("shingle_sets", "first_links", "unsettled_keys", "further_links")
+    tables.drop("first_links", "unsettled_keys", "further_links", "family_links")
     labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     by_set = labelled.join(firsts, "component").select("set_sum", "set_check", "component", "component_id")
