@@ -460,6 +460,10 @@ def near_duplicates(
         )
     )
     members = tables.write(members, "family_blocks")
+    family_sets = tables.write(
+        sets.select("node", "shingles").join(members.select("node").distinct(), "node", "left_semi"), "family_sets"
+    )
+    tables.drop("shingle_sets")
     # Loose members meet every block of their family; a loose block is on the
     # left side once per other block, and alone when compared with itself.
     loose, others = members.where("not anchored"), members.where("anchored")
@@ -481,12 +485,12 @@ def near_duplicates(
         )
     )
     inside = tables.write(
-        pairs.join(sets.select("node", "shingles"), "node")
+        pairs.join(family_sets, "node")
         .groupBy("family", "with_anchored", "i", "j")
         .applyInArrow(_block_links(threshold), "a bigint, b bigint"),
         "family_links",
     )
-    tables.drop("shingle_sets", "family_blocks")
+    tables.drop("family_sets", "family_blocks")
     groups = connected_components(near.unionByName(further).unionByName(inside), "a", "b")
     tables.drop("first_links", "unsettled_keys", "further_links", "family_links")
     labelled = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
