@@ -8,7 +8,8 @@ FM-index over a shard of its documents and looks up all phrases at once.
 Only stretches made of benchmark words alone, and as long as the shortest
 phrase, can hold an occurrence, so the index leaves out everything else.
 The benchmark is taken in blocks of bounded size; every block meets all
-documents, and no shuffle is needed.
+documents, and no shuffle is needed.  After a few blocks the result is
+written, so a task never holds the whole benchmark.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.llm.fm_index import FmIndex
-from cobuy.llm.tables import Shared
+from cobuy.llm.tables import Shared, written
 from cobuy.llm.words import ALPHANUMERIC, find_words, text_groups
 
-BENCHMARK_BLOCK_CHARS = 16 << 20
+# Size of a block of the benchmark, and the blocks that one pass over the documents holds.
+BENCHMARK_BLOCK_CHARS = 4 << 20
+BLOCKS_PER_PASS = 4
 
 
 class Phrases:
@@ -32,22 +35,35 @@ class Phrases:
 
     def __init__(self, items: list[tuple[int | None, str | None]], window: int):
         column = pa.array([text for _, text in items], pa.string())
-        hashes = []
+        hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for _, data, borders in text_groups(column):
             found = find_words(data, borders, ALPHANUMERIC)
-            values = found.hashes()
-            hashes += [values[found.first[i] : found.first[i + 1]] for i in range(len(borders) - 1)]
-        self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]))
-        phrases: dict[tuple[int, ...], set] = {}
-        for (item, _), values in zip(items, hashes, strict=True):
-            words = (np.searchsorted(self.vocabulary, values) + 1).tolist()
-            for start in range(max(len(words) - window, 0) + 1 if words else 0):
-                phrases.setdefault(tuple(words[start : start + window]), set()).add(item)
-        self.lengths = np.array([len(p) for p in phrases], np.int64)
-        self.words = np.zeros((len(phrases), window), np.int64)
-        for row, phrase in enumerate(phrases):
-            self.words[row, window - len(phrase) :] = phrase
-        self.items = [sorted(x for x in owners if x is not None) for owners in phrases.values()]
+            hashes.append(found.hashes())
+            counts.append(np.diff(found.first))
+        self.vocabulary, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
+        numbers = np.append(numbers + 1, 0).astype(np.int32)
+        count = np.concatenate(counts)
+        phrases = np.where(count > 0, np.maximum(count - window, 0) + 1, 0)
+        item = np.repeat(np.arange(len(items)), phrases)
+        # Last word of every phrase.  Phrases end in the last column; shorter ones begin with zeros.
+        last = np.arange(len(item)) + np.repeat(np.cumsum(count) - count - np.cumsum(phrases) + phrases, phrases)
+        length = np.minimum(count, window)[item]
+        last += length - 1
+        words = np.zeros((len(item), window), np.int32)
+        for back in range(window):
+            words[:, window - 1 - back] = numbers[np.where(back < length, last - back, -1)]
+        self.words, phrase = np.unique(words, axis=0, return_inverse=True)
+        self.lengths = np.count_nonzero(self.words, axis=1)
+        # Ids of the items that hold each phrase, one phrase after another.
+        named = np.array([x is not None for x, _ in items], bool)[item]
+        ids = np.array([x or 0 for x, _ in items], np.int64)[item][named]
+        phrase = phrase.ravel()[named]
+        order = np.argsort(phrase, kind="stable")
+        self.owners = ids[order]
+        self.first_owner = np.searchsorted(phrase[order], np.arange(len(self.words) + 1))
+
+    def items(self, phrase: int) -> list[int]:
+        return self.owners[self.first_owner[phrase] : self.first_owner[phrase + 1]].tolist()
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Number of each word in the vocabulary; 0 for other words."""
@@ -123,7 +139,7 @@ def _search(shared):
                             np.concatenate([ends, [s["end"] for s in result["spans"]]]).astype(np.int64),
                         )
                         result["spans"] = [{"start": s, "end": e} for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
-                        owners = {x for p in np.unique(phrase[hits]).tolist() for x in phrases.items[p]}
+                        owners = {x for p in np.unique(phrase[hits]).tolist() for x in phrases.items(p)}
                         result["items"] = sorted(owners.union(result["items"]))
                     found.append(result)
             passages = pa.array(found, batch.schema.field("passages").type)
@@ -173,6 +189,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
         items = benchmark.where(part == block).select("item_id", "text").distinct().collect()
         phrases = Shared(docs.sparkSession, Phrases([tuple(item) for item in items], window))
         found = found.mapInArrow(_search(phrases), found.schema)
+        if (block + 1) % BLOCKS_PER_PASS == 0 and block + 1 < blocks:
+            found = written(found, "found_passages")
     return found
 
 

@@ -6,7 +6,9 @@ import random
 import re
 
 import numpy as np
+import pytest
 
+from cobuy.llm import decontamination
 from cobuy.llm.decontamination import find_passages, remove_passages
 from cobuy.llm.fm_index import FmIndex
 
@@ -42,7 +44,10 @@ def test_index_finds_every_occurrence():
         assert sorted(index.positions(np.arange(a, b)).tolist()) == expected
 
 
-def test_passages_match_a_plain_search(spark):
+@pytest.mark.parametrize("block_chars", [4 << 20, 100])
+def test_passages_match_a_plain_search(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_CHARS", block_chars)
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_PASS", 2)
     rng = random.Random(3)
     vocabulary = ["alpha", "Beta", "gamma", "d3", "é", "ñu", "the"]
     items = [(i, " ".join(rng.choices(vocabulary, k=rng.choice([2, 5, 6, 9])))) for i in range(12)]
