@@ -149,12 +149,30 @@ def mix_sources(
 def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: whole documents, each as often as ``mix_sources`` takes it.
 
-    A document that is taken in part counts from half of its words on.
+    A document that is taken in part counts from half of its words on.  Rows
+    with the same id, text and source share their copies evenly; copies that
+    do not divide fall to one of them.
     """
-    plan = mix_sources(docs, **options).where("size > 0").groupBy("doc_id", "text_hash").agg(
-        F.max(F.floor(F.col("taken") / F.col("size") + 0.5)).cast("int").alias("copies")
+    plan = mix_sources(docs, **options).where("size > 0").groupBy("doc_id", "text_hash", "source").agg(
+        F.floor(F.sum("taken") / F.first("size") + 0.5).cast("int").alias("copies"), F.count("*").cast("int").alias("rows")
     )
-    plan = plan.where("copies > 0").select(F.col("doc_id").alias("plan_doc"), F.col("text_hash").alias("plan_hash"), "copies")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    taken = rows.join(plan, same(F.col("row.doc_id"), F.col("plan_doc")) & (F.xxhash64("row.text") == F.col("plan_hash")))
+    plan = written(
+        plan.where("copies > 0").select(
+            F.struct("doc_id", "text_hash", "source").alias("key"),
+            F.floor(F.col("copies") / F.col("rows")).cast("int").alias("each"),
+            (F.col("copies") % F.col("rows")).alias("left"),
+        ),
+        "document_copies",
+    )
+    rows = docs.select(
+        F.struct("doc_id", F.xxhash64("text").alias("text_hash"), "source").alias("row_key"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+    )
+
+    def planned(copies: str) -> DataFrame:
+        return rows.join(plan.where(F.col(copies) > 0).select("key", F.col(copies).alias("copies")), same(F.col("row_key"), F.col("key")))
+
+    taken = planned("each").select("row", "copies")
+    if not plan.where("left > 0").isEmpty():  # only where rows repeat
+        taken = taken.unionAll(planned("left").groupBy("key").agg(F.first("row").alias("row"), F.first("copies").alias("copies")).drop("key"))
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -55,3 +55,13 @@ def test_empty_and_wordless_tables(spark):
     assert mix_sources(docs.limit(0)).count() == 0
     assert [r.taken for r in mix_sources(docs.where("text IS NULL")).collect()] == [0]
     assert repeat_documents(docs).columns == docs.columns
+
+
+def test_repeated_rows_share_their_copies(spark):
+    rows = [(1, "w " * 100, "web", "x")] * 20 + [(i, "v " * 100, "web", None) for i in range(2, 12)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, key string")
+    found = repeat_documents(docs)
+    assert found.columns == docs.columns
+    # One source: its target is 1.5 times its 3,000 words.
+    assert 100 * found.count() == pytest.approx(4500, abs=500)
+    assert found.where("doc_id = 1").count() == pytest.approx(30, abs=5)
