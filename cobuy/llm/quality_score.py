@@ -37,10 +37,11 @@ def pieces(text: bytes) -> list[bytes]:
 
 @dataclass
 class QualityModel:
-    """Dictionary contents for label 0 and 1, and the regression's weights."""
+    """Dictionary contents for label 0 and 1, the regression's weights and the share of label 1."""
 
     dictionaries: tuple[bytes, bytes]
     weights: np.ndarray
+    share: float
 
     def measure(self, texts: list[bytes]) -> np.ndarray:
         """Constant, size difference and good size per byte of each text."""
@@ -62,7 +63,9 @@ class QualityModel:
         return rows
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.measure(texts) @ self.weights, -50, 50)))
+        """Probability of label 1; an empty text gives no evidence and gets the label's share."""
+        score = 1 / (1 + np.exp(-np.clip(self.measure(texts) @ self.weights, -50, 50)))
+        return np.where([len(text) > 0 for text in texts], score, self.share)
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
@@ -76,21 +79,28 @@ def _dictionary(texts: list[bytes]) -> bytes:
         return b"\n".join(samples)[-DICTIONARY_BYTES:] or b"\n" * 8
 
 
-def fit_model(texts: list[bytes], labels: np.ndarray) -> QualityModel:
+def _log_odds(share: float) -> float:
+    return np.log(share / (1 - share))
+
+
+def fit_model(texts: list[bytes], labels: np.ndarray, share: float | None = None) -> QualityModel:
     """Builds dictionaries from one half of the sample and calibrates on the other.
 
-    With fewer than two texts of a label there is nothing to tell apart; the
-    score is then the share of label 1 for every text.
+    ``share`` is the share of label 1 among all labels, by default that of
+    the sample; scores are probabilities where labels have that share.  With
+    fewer than two texts of a label there is nothing to tell apart; the score
+    is then ``share`` for every text.
     """
     labels = np.asarray(labels, float)
-    share = (labels.sum() + 1) / (len(labels) + 2)
-    weights = np.array([np.log(share / (1 - share)), 0, 0])
+    if share is None:
+        share = (labels.sum() + 1) / (len(labels) + 2)
+    weights = np.array([_log_odds(share), 0, 0])
     halves = np.zeros(len(labels), int)
     for label in (0, 1):
         own = np.flatnonzero(labels == label)
         halves[own[1::2]] = 1
     dictionaries = tuple(_dictionary([t for t, q, h in zip(texts, labels, halves, strict=True) if q == k and not h]) for k in (0, 1))
-    model = QualityModel(dictionaries, weights)
+    model = QualityModel(dictionaries, weights, share)
     if min((labels == 0).sum(), (labels == 1).sum()) < 2:
         return model
     measures = model.measure([t for t, h in zip(texts, halves, strict=True) if h])
@@ -103,11 +113,16 @@ def fit_model(texts: list[bytes], labels: np.ndarray) -> QualityModel:
         weights = weights + step / max(1.0, np.abs(step).max() / 5)
         if np.abs(step).max() < 1e-6:
             break
-    return QualityModel(dictionaries, weights)
+    # The sample may hold more of one label than its share.
+    weights[0] += _log_odds(share) - _log_odds(target.mean())
+    return QualityModel(dictionaries, weights, share)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str = "quality") -> tuple[list[bytes], np.ndarray]:
-    """Up to SAMPLE_DOCUMENTS texts of each label, chosen by a hash of the id."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str = "quality") -> tuple[list[bytes], np.ndarray, float]:
+    """Up to SAMPLE_DOCUMENTS texts of each label, chosen by a hash of the id.
+
+    Returns the texts, their labels and the share of label 1 among all labels.
+    """
     usable = docs.where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES)).select("doc_id", "text")
     texts, found = [], []
     for value in (0, 1):
@@ -118,7 +133,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str = "quality")
         own = [row.text.encode() for row in rows.collect()]
         texts += own
         found += [value] * len(own)
-    return texts, np.array(found)
+    good, known = labels.where(F.col(label).isin(0, 1)).agg(F.count_if(F.col(label) == 1), F.count("*")).first()
+    return texts, np.array(found), (good + 1) / (known + 2)
 
 
 def _score(shared):
@@ -135,7 +151,7 @@ def _score(shared):
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``row`` (the input columns) and ``score``, the probability of label 1.
 
-    Null texts count as empty; an empty text has a score too.
+    Null texts count as empty; an empty text scores the share of label 1.
     """
     shared = Shared(docs.sparkSession, model)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")

@@ -50,6 +50,18 @@ def test_quality_of_unseen_texts(spark):
     assert fit_model([], np.array([])).score([b"any"])[0] == pytest.approx(0.5)
 
 
+def test_quality_scores_follow_the_share_of_good_labels():
+    rng = random.Random(4)
+    labels = np.arange(200) % 2
+    # A fifth of the texts of each label reads like the other.
+    texts = [text_in("aa" if q ^ (rng.random() < 0.2) else "bb", rng, 40).encode() for q in labels]
+    for share in (0.1, 0.5, 0.9):
+        model = fit_model(texts, labels, share)
+        scores, weights = model.score(texts), np.where(labels, share, 1 - share)
+        assert np.average(scores, weights=weights) == pytest.approx(share, abs=0.05)
+        assert model.score([b""])[0] == share
+
+
 def test_probabilities_of_unseen_texts(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choice(["The cat sat.", "a dog ran!", "é b"]) for _ in range(30))) for i in range(40)]
