@@ -206,7 +206,7 @@ def archive_pages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_BY
     digested = pages.select(
         "page_id", "url", "html", F.sha1(payload).alias("payload_digest"), F.octet_length(payload).alias("size")
     )
-    # Few payloads repeat, so only those travel to the join.
+    # Only payloads that repeat are on the other side of the join.
     repeated = (
         digested.where(F.col("size") >= MIN_REVISIT_BYTES)
         .groupBy("payload_digest")
@@ -224,12 +224,16 @@ def archive_pages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_BY
 
 
 def read_archives(packages: DataFrame, payloads: bool = True) -> DataFrame:
-    """Every record of the packages, with its payload unless ``payloads`` is false."""
+    """Every record of the packages, with its payload unless ``payloads`` is false.
+
+    Every package is read by a task of its own.
+    """
     fields = [
         ("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
         ("record_type", pa.string()), ("refers_to", pa.int64()),
     ] + [("payload", pa.binary())] * payloads
-    spread = packages.select("package").repartition("package")
+    # Without a number, tasks would be merged by the size of the names.
+    spread = packages.select("package").repartitionByRange(max(packages.count(), 1), "package")
     return spread.mapInArrow(_read(pa.schema(fields)), PAGE_FIELDS + ", payload binary" * payloads)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import time
 
+from pyspark.sql import functions as F
+
 from cobuy.llm.main_text import extract_main_text, main_text
 from cobuy.llm.web_archive import archive_pages, read_archives
 
@@ -63,6 +65,8 @@ def test_archives_give_back_every_page(spark, tmp_path):
     rows = [(1, "a", long), (2, "b", long), (7, None, long), (3, "c", "short"), (4, "d", "short"), (5, "e\r\nf", None), (None, "g", PAGE)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").selectExpr("*", "1 AS stored")
     packages = archive_pages(pages, (tmp_path / "archives").as_uri(), package_bytes=200)
+    # Each package is read by its own task.
+    assert read_archives(packages).select(F.spark_partition_id()).distinct().count() == packages.count()
     found = {r.page_id: r for r in read_archives(packages).collect()}
     assert len(found) == len(rows)
     for page, _, html in rows:
