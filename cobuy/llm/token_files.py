@@ -18,12 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cobuy.llm.words import find_words, text_groups
+from cobuy.llm.words import Words, find_words, text_groups
 
 # Encoded words that a task remembers, and the bytes of text whose new words are
 # encoded together; both bound a task's memory.
 REMEMBERED_WORDS = 400_000
 GROUP_BYTES = 512 << 10
+# Words of letters that are encoded as one text.
+JOINED_WORDS = 500
+
+_BYTES = np.arange(256)
+LETTER = ((_BYTES | 32) >= ord("a")) & ((_BYTES | 32) <= ord("z"))
+MARK = (_BYTES > 32) & (_BYTES < 127) & ~LETTER & ~((_BYTES >= ord("0")) & (_BYTES <= ord("9")))
 
 
 def _positions(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -32,28 +38,71 @@ def _positions(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) - np.repeat(ends - size - start, size)
 
 
+def marks_apart(words: Words, borders: np.ndarray) -> tuple[Words, np.ndarray]:
+    """Cuts words of ASCII letters with punctuation marks behind them in two.
+
+    Also tells which of the resulting words have letters only.
+    """
+    letters, marks = (
+        np.concatenate([[0], np.cumsum(kind[words.data], dtype=np.int32)]) for kind in (LETTER, MARK)
+    )
+    size = words.end - words.start
+    n_letters = letters[words.end] - letters[words.start]
+    cut = words.start + n_letters
+    lettered = (n_letters > 0) & (letters[cut] - letters[words.start] == n_letters)
+    marked = lettered & (n_letters < size) & (n_letters + marks[words.end] - marks[words.start] == size)
+    parts = 1 + marked
+    head = (np.cumsum(parts) - parts)[marked]
+    start, end = np.repeat(words.start, parts), np.repeat(words.end, parts)
+    only_letters = np.repeat(lettered & (marked | (n_letters == size)), parts)
+    start[head + 1] = end[head] = cut[marked]
+    only_letters[head + 1] = False
+    return Words(words.data, start, end, np.searchsorted(start, borders)), only_letters
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
-    Right for tokenizers that treat white space as a border and drop it:
-    there a text's ids are the ids of its words, one after another.
+    Right for tokenizers that treat white space as a border and drop it, and
+    never join letters with the punctuation marks behind them: there a text's
+    ids are the ids of its words and marks, one after another.
     """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        upper, lower = (tokenizer.encode(text, add_special_tokens=False).ids for text in ("WORD Is", "word is"))
+        self.ignores_case = upper == lower
+        # Tokens that end a word, for vocabularies that mark them.
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         # Hashes of remembered words in order, where their ids lie, and in how many groups they were found.
         self.words = np.zeros(0, np.uint64)
         self.start, self.size, self.uses = (np.zeros(0, np.int64) for _ in range(3))
         self.ids = np.zeros(0, np.int32)
 
-    def remember(self, hashes: np.ndarray, texts: list[str]) -> None:
+    def ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and each text's number of ids."""
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         size = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return np.fromiter(chain.from_iterable(encoded), np.int32, int(size.sum())), size
+
+    def ids_of_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``ids_of`` for words of letters, which are cheaper to encode together."""
+        if self.ends_word.any():
+            ids, _ = self.ids_of([" ".join(words[i : i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)])
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=0)
+        return self.ids_of(words)
+
+    def remember(self, hashes: np.ndarray, ids: np.ndarray, size: np.ndarray) -> None:
         at = np.searchsorted(self.words, hashes)
         self.words = np.insert(self.words, at, hashes)
         self.start = np.insert(self.start, at, len(self.ids) + np.cumsum(size) - size)
         self.size, self.uses = np.insert(self.size, at, size), np.insert(self.uses, at, 0)
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32, int(size.sum()))])
+        self.ids = np.concatenate([self.ids, ids])
 
     def forget(self) -> None:
         """Drops words found in one group only; all of them if the others are too many."""
@@ -66,15 +115,19 @@ class WordEncoder:
 
     def encode(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a group of texts, and the number of ids of each text."""
-        words = find_words(data, borders)
+        words, only_letters = marks_apart(find_words(data, borders), borders)
         if len(self.words) > REMEMBERED_WORDS:
             self.forget()
-        distinct, at, inverse = np.unique(words.exact_hashes(), return_index=True, return_inverse=True)
-        new = np.flatnonzero(~np.isin(distinct, self.words, assume_unique=True))
-        if len(new):
-            raw = data.tobytes()
-            borders_of_new = zip(words.start[at[new]].tolist(), words.end[at[new]].tolist(), strict=True)
-            self.remember(distinct[new], [raw[a:b].decode() for a, b in borders_of_new])
+        hashes = words.exact_hashes()
+        if self.ignores_case:  # special tokens, which heed case, have marks
+            hashes = np.where(only_letters, words.hashes(), hashes)
+        distinct, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        new = ~np.isin(distinct, self.words, assume_unique=True)
+        raw = data.tobytes()
+        for chosen, encode in ((new & only_letters[at], self.ids_of_letters), (new & ~only_letters[at], self.ids_of)):
+            if chosen.any():
+                own = zip(words.start[at[chosen]].tolist(), words.end[at[chosen]].tolist(), strict=True)
+                self.remember(distinct[chosen], *encode([raw[a:b].decode() for a, b in own]))
         place = np.searchsorted(self.words, distinct)
         self.uses[place] += 1
         word = place[inverse]
