@@ -66,7 +66,7 @@ def start_with_state_store(spark: SparkSession, writer, provider: str | None = R
             spark.conf.set(STATE_STORE_CONF, previous)
 
 
-def _reader(spark: SparkSession, max_files_per_trigger: int | None):
+def file_reader(spark: SparkSession, max_files_per_trigger: int | None):
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -75,7 +75,7 @@ def _reader(spark: SparkSession, max_files_per_trigger: int | None):
 
 def line_stream(spark: SparkSession, lines_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Order lines with their identity and readable product id."""
-    lines = _reader(spark, max_files_per_trigger).schema(SCHEMAS[ORDER_LINES]).parquet(lines_path)
+    lines = file_reader(spark, max_files_per_trigger).schema(SCHEMAS[ORDER_LINES]).parquet(lines_path)
     return lines.select(
         F.col("pedxpro_ped_id").alias("order_id"),
         F.col("pedxpro_pro_id").alias("product_text"),
@@ -87,7 +87,7 @@ def line_stream(spark: SparkSession, lines_path: str, max_files_per_trigger: int
 
 def order_stream(spark: SparkSession, orders_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Orders as (order_id, user_id); copies of an order arrive as copies."""
-    orders = _reader(spark, max_files_per_trigger).schema(SCHEMAS[ORDERS]).parquet(orders_path)
+    orders = file_reader(spark, max_files_per_trigger).schema(SCHEMAS[ORDERS]).parquet(orders_path)
     return orders.select(F.col("ped_id").alias("order_id"), F.col("ped_usu_id").alias("user_id"))
 
 

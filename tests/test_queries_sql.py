@@ -83,6 +83,7 @@ QUERIES = {
         incremental.RECOMMENDATIONS_INCREMENTAL_REFRESH_SQL,
     ),
     "stream_purchase_ingest": (streams.stream_purchase_ingest, streams.STREAM_PURCHASE_INGEST_SQL),
+    "stream_daily_new_purchases": (streams.stream_daily_new_purchases, streams.STREAM_DAILY_NEW_PURCHASES_SQL),
     "stream_order_line_quarantine": (streams.stream_order_line_quarantine, jobs.ORDER_LINE_QUARANTINE_SQL),
     "similarity_histogram": (recommend.similarity_histogram, recommend.SIMILARITY_HISTOGRAM_SQL),
     "recommendation_changes": (incremental.recommendation_changes, incremental.RECOMMENDATION_CHANGES_SQL),

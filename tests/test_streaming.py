@@ -11,7 +11,7 @@ import pytest
 
 from cobuy.operators import quality
 from cobuy.operators.pairs import copurchase_pairs
-from cobuy.operators.purchases import purchase_history
+from cobuy.operators.purchases import purchase_history, valid_product_lines
 from cobuy.plans.recommend import recommendations
 from cobuy.sources.shop import load_shop_tables
 from cobuy.streaming import jobs as streams
@@ -116,11 +116,22 @@ def test_events_are_streaming(spark, feeds):
     assert set(events.columns) >= {"kind", "ped_id", "pedxpro_pro_id", "line_file", "line_row"}
 
 
-def test_daily_new_purchases_counts_first_purchases(spark, small_dir):
-    daily = streams.stream_daily_new_purchases(spark, small_dir)
-    total = sum(r["new_purchases"] for r in daily.collect())
-    assert 0 < total <= purchase_history(load_shop_tables(spark, small_dir)).count()
-    assert daily.count() == daily.select("order_day").distinct().count()
+def _daily_counts(spark, folder):
+    """Daily counts from the whole tables at once."""
+    tables = load_shop_tables(spark, folder)
+    orders = tables.orders.selectExpr("ped_id AS order_id", "ped_usu_id AS user_id", "to_date(ped_fecha) AS order_day")
+    lines = valid_product_lines(tables.lines).join(orders, "order_id").where("order_day IS NOT NULL")
+    known = lines.join(purchase_history(tables), ["user_id", "product_id"], "left_semi")
+    first = known.groupBy("user_id", "product_id").agg({"order_day": "min"}).toDF("user_id", "product_id", "order_day")
+    return first.groupBy("order_day").count()
+
+
+def test_daily_new_purchases_count_on_the_first_day(spark, small_dir, odd_dir, feeds):
+    for folder in (small_dir, odd_dir):
+        assert _rows(streams.stream_daily_new_purchases(spark, folder)) == _rows(_daily_counts(spark, folder))
+    # Orders arrive out of order over several micro-batches; none is too late.
+    got = streams.stream_daily_new_purchases(spark, small_dir, **_feed_args(feeds), lateness="36500 days")
+    assert _rows(got) == _rows(_daily_counts(spark, small_dir))
 
 
 def test_ingest_handles_repeated_rows_and_keys(spark, odd_dir):
