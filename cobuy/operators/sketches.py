@@ -18,12 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobuy.operators.pairs import basket_sizes, product_buyer_counts
+from cobuy.operators.pairs import basket_pair_rows, basket_sizes, product_buyer_counts
 
 # Relative standard deviation of the buyer-count sketches (4096 registers).
 BUYERS_RSD = 0.02
 # Relative standard deviation of the distinct-pair sketch (16384 registers).
-SKETCH_BITS = 12
+PAIRS_RSD = 0.01
 
 
 def approx_product_buyers(purchase_lines: DataFrame, rsd: float = BUYERS_RSD) -> DataFrame:
@@ -52,22 +52,13 @@ def approx_distinct_pairs(purchases: DataFrame) -> DataFrame:
     """One row: ``pairs_estimate`` (distinct co-purchased pairs, estimated)
     and ``pair_rows`` (exact sum of b*(b-1)/2 over baskets).
 
-    No pair is built.  Each customer's products become a sketch, and the union
-    of its buyers' sketches estimates how many products a product was bought
-    with, itself included.
+    Each task folds the pairs it makes into one sketch of fixed size, so
+    neither pairs nor anything kept per product is shuffled.
     """
-    baskets = purchases.groupBy("user_id").agg(F.hll_sketch_agg("product_id", F.lit(SKETCH_BITS)).alias("products"))
-    partners = (
-        purchases.join(baskets, "user_id")
-        .groupBy("product_id")
-        .agg((F.hll_sketch_estimate(F.hll_union_agg("products")) - 1).alias("partners"))
-    )
-    estimate = partners.select((F.sum("partners") / 2).cast("double")).scalar()
-    b = F.col("basket_size").cast("bigint")
-    pair_rows = basket_sizes(purchases).select(F.sum(b * (b - 1) / 2).cast("bigint")).scalar()
-    return purchases.sparkSession.range(1).select(
-        F.coalesce(estimate, F.lit(0.0)).alias("pairs_estimate"),
-        F.coalesce(pair_rows, F.lit(0)).cast("bigint").alias("pair_rows"),
+    pair = F.xxhash64("item1", "item2")
+    return basket_pair_rows(purchases).agg(
+        F.approx_count_distinct(pair, PAIRS_RSD).cast("double").alias("pairs_estimate"),
+        F.count("*").alias("pair_rows"),
     )
 
 

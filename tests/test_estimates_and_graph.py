@@ -51,6 +51,18 @@ def test_distinct_pairs_estimate(spark, small_dir):
     assert row["pair_rows"] == sum(b * (b - 1) // 2 for b in sizes)
 
 
+def test_distinct_pairs_estimate_shuffles_one_sketch_per_task(spark):
+    purchases = spark.range(400).selectExpr("id % 20 AS user_id", "id DIV 20 AS product_id")
+    estimate = sketches.approx_distinct_pairs(purchases)
+    plan = estimate._jdf.queryExecution().optimizedPlan()
+    # The sketch is one aggregate over all pairs, without a key such as the product.
+    assert plan.groupingExpressions().isEmpty()
+    assert "sketch" not in plan.toString()
+    row = estimate.first()
+    assert row["pair_rows"] == 20 * 190
+    assert abs(row["pairs_estimate"] - 190) <= 0.05 * 190
+
+
 def _clustered_purchases(seed: int = 3):
     """Products in families sharing most buyers, so many pairs overlap strongly."""
     rng = random.Random(seed)
