@@ -7,7 +7,7 @@ DuckDB SQL over views named after the exports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cobuy.operators import pairs as pair_ops
@@ -174,19 +174,18 @@ def tied_cut_products(spark: SparkSession, source_dir: str, n: int = ranking.DEF
     is recommended.  ``tied_count`` counts the partners at that score.
     """
     directed = ranking.both_directions(score_pairs(_purchases(spark, source_dir)))
-    cut = (
-        ranking.rank_within(directed, "itemMain", "similarity", "itemRelated", n + 1)
-        .groupBy("itemMain")
-        .agg(
-            F.max(F.when(F.col("rank") == n, F.col("similarity"))).alias("at_n"),
-            F.max(F.when(F.col("rank") == n + 1, F.col("similarity"))).alias("after_n"),
-        )
-        .where(F.col("at_n") == F.col("after_n"))
-        .select("itemMain", F.col("at_n").alias("cut_similarity"))
+    # The n + 1 best partners lie within the n + 1 highest different scores,
+    # so no other pair has to reach its product.
+    by_score = Window.partitionBy("itemMain").orderBy(F.col("similarity").desc())
+    levels = (
+        directed.withColumn("level", F.dense_rank().over(by_score))
+        .where(F.col("level") <= n + 1)
+        .groupBy("itemMain", "similarity")
+        .agg(F.count("*").alias("tied_count"))
+        .withColumn("up_to_here", F.sum("tied_count").over(by_score))
     )
-    tied = directed.join(cut, "itemMain").where(F.col("similarity") == F.col("cut_similarity"))
-    return tied.groupBy(F.col("itemMain").alias("product_id"), "cut_similarity").agg(
-        F.count("*").alias("tied_count")
+    return levels.where((F.col("up_to_here") > n) & (F.col("up_to_here") - F.col("tied_count") < n)).select(
+        F.col("itemMain").alias("product_id"), F.col("similarity").alias("cut_similarity"), "tied_count"
     )
 
 

@@ -18,6 +18,7 @@ from cobuy.operators.purchases import purchase_history
 from cobuy.operators.ranking import directed_candidates, top_n_forward, top_n_items, top_n_reverse
 from cobuy.operators.similarity import item_similarity
 from cobuy.plans.holdout import evaluation_report
+from cobuy.plans.recommend import recommendations, tied_cut_products
 from tests.conftest import purchases_frame, shop_tables
 
 # Fixture with dirty input: customers 1-6, products 10-60.  Customer 9 and
@@ -227,3 +228,13 @@ def test_report_schema(spark):
         ("hits", "bigint"),
         ("accuracy_pct", "decimal(18,2)"),
     ]
+
+
+def _joins(df) -> list[str]:
+    """The joins of the optimized plan, one line each."""
+    return [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+
+
+
+def test_tied_cuts_need_no_join_beyond_the_scores(spark, small_dir):
+    assert len(_joins(tied_cut_products(spark, small_dir))) == len(_joins(recommendations(spark, small_dir)))
