@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cobuy.operators import evaluation as ev
 from cobuy.operators import quality
 from cobuy.operators.pairs import basket_pair_rows, copurchase_pairs, pair_buyer_counts
+from cobuy.operators.personal import recommend_for_holders
 from cobuy.operators.purchases import purchase_history
 from cobuy.operators.ranking import directed_candidates, top_n_forward, top_n_items, top_n_reverse
 from cobuy.operators.similarity import item_similarity
@@ -235,6 +236,16 @@ def _joins(df) -> list[str]:
     return [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
 
 
+def test_holder_recommendations_join_once_and_leave_out_held_products(spark):
+    held = spark.createDataFrame([(1, 10), (1, 20), (2, 10)], "order_id bigint, product_id bigint")
+    recs = spark.createDataFrame(
+        [(10, 20, 0.5), (10, 30, 0.25), (20, 30, 0.5), (20, 10, 0.5)],
+        "itemMain bigint, itemRelated bigint, similarity double",
+    )
+    got = recommend_for_holders(held, recs, "order_id")
+    assert {tuple(r) for r in got.collect()} == {(1, 30, 0.75, 1), (2, 20, 0.5, 1), (2, 30, 0.25, 2)}
+    assert len(_joins(got)) == 1
+
 
 def test_tied_cuts_need_no_join_beyond_the_scores(spark, small_dir):
     assert len(_joins(tied_cut_products(spark, small_dir))) == len(_joins(recommendations(spark, small_dir)))
