@@ -19,6 +19,7 @@ from cobuy.operators.purchases import purchase_history
 from cobuy.operators.ranking import directed_candidates, top_n_forward, top_n_items, top_n_reverse
 from cobuy.operators.similarity import item_similarity
 from cobuy.plans.holdout import evaluation_report
+from cobuy.plans.incremental import recommendation_changes
 from cobuy.plans.recommend import recommendations, tied_cut_products
 from tests.conftest import purchases_frame, shop_tables
 
@@ -249,3 +250,8 @@ def test_holder_recommendations_join_once_and_leave_out_held_products(spark):
 
 def test_tied_cuts_need_no_join_beyond_the_scores(spark, small_dir):
     assert len(_joins(tied_cut_products(spark, small_dir))) == len(_joins(recommendations(spark, small_dir)))
+
+
+def test_recommendation_changes_pair_products_once(spark, small_dir):
+    pairings = [join for join in _joins(recommendation_changes(spark, small_dir)) if "item1" in join and "<" in join]
+    assert len(pairings) == 1
