@@ -25,7 +25,8 @@ def related_product_components(spark: SparkSession, source_dir: str) -> DataFram
     ``component`` is the smallest product id of the cluster; ``size`` its
     number of products.
     """
-    recs = top_n_items(item_similarity(purchase_history(load_shop_tables(spark, source_dir))))
+    purchases = purchase_history(load_shop_tables(spark, source_dir))
+    recs = top_n_items(item_similarity(purchases, best=DEFAULT_TOP_N))
     components = connected_components(recs, "itemMain", "itemRelated")
     return component_sizes(components).select(
         F.col("node").alias("product_id"), "component", "size"
@@ -48,7 +49,7 @@ def learned_vs_cosine_holdout(spark: SparkSession, source_dir: str, n: int = DEF
     tables = load_shop_tables(spark, source_dir)
     train = ev.training_purchases(tables)
     test = ev.test_purchases(tables)
-    cosine = top_n_items(item_similarity(train), n)
+    cosine = top_n_items(item_similarity(train, best=n), n)
     learned = learned_related_products(fit_implicit_als(train), copurchase_pairs(train), n)
     eligible = scalar_count(ev.eligible_customers(test))
     rows = [
