@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
 import pytest
 
-from cobuy.llm.shingle_join import linked_matrix, most_common, near_duplicates, without_near_duplicates
+from cobuy.llm.shingle_join import linked_matrix, most_common, near_duplicates, shared_counts, without_near_duplicates
+from cobuy.llm.tables import WorkTables
 
 
 def shingles(text, size):
@@ -79,3 +81,47 @@ def test_list_of_common_shingles_is_bounded(spark):
     assert {r.shingle for r in most_common(counted, 10).collect()} == set(range(20, 30))
     assert most_common(counted, 30).count() == 30 and most_common(counted.limit(0), 10).count() == 0
     assert {r.shingle for r in most_common(counted.selectExpr("shingle", "shingle AS n"), 10).collect()} == set(range(20, 30))
+
+
+def test_only_texts_that_may_link_get_shingle_sets(spark, monkeypatch):
+    stored, write = {}, WorkTables.write
+
+    def counted(self, df, name):
+        table = write(self, df, name)
+        stored[name] = table.count()
+        return table
+
+    monkeypatch.setattr(WorkTables, "write", counted)
+    # Five different texts that share their first words, and one near copy.
+    texts = ["one line that all of them share " + " ".join(f"w{i}x{j}" for j in range(60)) for i in range(5)]
+    rows = list(enumerate([*texts, texts[0] + " end"]))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, "0.9")
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 0}
+    assert stored["shingle_sets"] == 2
+
+
+def test_members_of_a_large_key_are_compared_with_each_other(spark):
+    rng = random.Random(3)
+    line = "one line that all of them share"
+    texts = []
+    for i in range(30):
+        words = [f"w{i}x{j}" for j in range(60)]
+        texts.append(f"{line} {' '.join(words)}")
+        if i % 3 == 0:
+            words[rng.randrange(60)] = "other"
+            texts.append(f"{line} {' '.join(words)}")
+    rows = list(enumerate(texts))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, "0.9")
+    found = found.select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, found)) == sorted(groups(rows, 3, Fraction("0.9")))
+
+
+def test_counting_shared_shingles_needs_little_memory():
+    rng = np.random.default_rng(1)
+    sets = [np.sort(rng.choice(20_000, 3000, replace=False)).astype(np.uint64) for _ in range(200)]
+    tracemalloc.start()
+    found = shared_counts(sets, sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[3, 7] == len(np.intersect1d(sets[3], sets[7])) and found[5, 5] == 3000
+    assert peak < 60_000_000
