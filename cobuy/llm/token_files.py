@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cobuy.llm.words import Words, find_words, text_groups
+from cobuy.llm.words import LOWER, Words, find_words, text_groups
 
 # Encoded words that a task remembers, and the bytes of text whose new words are
 # encoded together; both bound a task's memory.
 REMEMBERED_WORDS = 400_000
 GROUP_BYTES = 512 << 10
 # Words of letters that are encoded as one text.
-JOINED_WORDS = 500
+JOINED_WORDS = 100
 
 _BYTES = np.arange(256)
 LETTER = ((_BYTES | 32) >= ord("a")) & ((_BYTES | 32) <= ord("z"))
@@ -38,13 +38,24 @@ def _positions(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) - np.repeat(ends - size - start, size)
 
 
-def marks_apart(words: Words, borders: np.ndarray) -> tuple[Words, np.ndarray]:
-    """Cuts words of ASCII letters with punctuation marks behind them in two.
+def letter_bytes(data: np.ndarray, further: np.ndarray) -> np.ndarray:
+    """Which bytes are of ASCII letters, or of two-byte characters that ``further`` flags by code point."""
+    found = LETTER[data]
+    at = np.flatnonzero((data >= 0xC2) & (data < 0xE0))
+    at = at[further[(data[at].astype(np.int64) & 0x1F) << 6 | data[at + 1] & 0x3F]]
+    found[at] = found[at + 1] = True
+    return found
 
-    Also tells which of the resulting words have letters only.
+
+def marks_apart(words: Words, borders: np.ndarray, further: np.ndarray) -> tuple[Words, np.ndarray]:
+    """Cuts words of letters with punctuation marks behind them in two.
+
+    Also tells which of the resulting words have letters only.  ``further``
+    flags the letters besides those of ASCII.
     """
     letters, marks = (
-        np.concatenate([[0], np.cumsum(kind[words.data], dtype=np.int32)]) for kind in (LETTER, MARK)
+        np.concatenate([[0], np.cumsum(kind, dtype=np.int32)])
+        for kind in (letter_bytes(words.data, further), MARK[words.data])
     )
     size = words.end - words.start
     n_letters = letters[words.end] - letters[words.start]
@@ -60,6 +71,15 @@ def marks_apart(words: Words, borders: np.ndarray) -> tuple[Words, np.ndarray]:
     return Words(words.data, start, end, np.searchsorted(start, borders)), only_letters
 
 
+def lower_case(words: Words, chosen: np.ndarray) -> np.ndarray:
+    """The bytes of all words, A-Z in lower case in the ``chosen`` ones."""
+    at = np.flatnonzero(LOWER[words.data] != words.data)
+    at = at[chosen[np.searchsorted(words.start, at, side="right") - 1]]
+    data = words.data.copy()
+    data[at] = LOWER[data[at]]
+    return data
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
@@ -77,11 +97,33 @@ class WordEncoder:
         self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
         if suffix:
             self.ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.letters = self.further_letters()
         # Hashes of remembered words in order, where their ids lie, and in how many groups they were found.
         self.words = np.zeros(0, np.uint64)
         self.start, self.size, self.uses = (np.zeros(0, np.int64) for _ in range(3))
         self.ids = np.zeros(0, np.int32)
 
+    @classmethod
+    def going_on(cls, state: dict) -> WordEncoder:
+        """Takes over the attributes of an earlier encoder, and adds its own words to them."""
+        encoder = cls.__new__(cls)
+        encoder.__dict__ = state
+        return encoder
+
+    def further_letters(self) -> np.ndarray:
+        """Flags the letters from U+0080 to U+07FF that the tokenizer keeps apart from marks behind them.
+
+        It does not for those that it turns into a letter and an accent.
+        """
+        found = np.zeros(0x800, bool)
+        letters = [c for c in map(chr, range(0x80, 0x800)) if c.isalpha()]
+        alone, marked, mark = (
+            [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            for texts in (letters, [c + "," for c in letters], [","])
+        )
+        found[[ord(c) for c, a, b in zip(letters, alone, marked, strict=True) if a + mark[0] == b]] = True
+        return found
+
     def ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and each text's number of ids."""
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -115,14 +157,13 @@ class WordEncoder:
 
     def encode(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a group of texts, and the number of ids of each text."""
-        words, only_letters = marks_apart(find_words(data, borders), borders)
+        words, only_letters = marks_apart(find_words(data, borders), borders, self.letters)
         if len(self.words) > REMEMBERED_WORDS:
             self.forget()
-        hashes = words.exact_hashes()
         if self.ignores_case:  # special tokens, which heed case, have marks
-            hashes = np.where(only_letters, words.hashes(), hashes)
-        distinct, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        new = ~np.isin(distinct, self.words, assume_unique=True)
+            words.data = lower_case(words, only_letters)
+        distinct, at, inverse = np.unique(words.exact_hashes(), return_index=True, return_inverse=True)
+        new = np.searchsorted(self.words, distinct, "left") == np.searchsorted(self.words, distinct, "right")
         raw = data.tobytes()
         for chosen, encode in ((new & only_letters[at], self.ids_of_letters), (new & ~only_letters[at], self.ids_of)):
             if chosen.any():
@@ -136,13 +177,12 @@ class WordEncoder:
         return self.ids[_positions(self.start[word], size)], np.diff(ends[words.first])
 
 
-def _encode(tokenizer_json, end_id: int):
+def _encode(state, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task for each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        encoder = WordEncoder(Tokenizer.from_str(tokenizer_json.value))
+        # A worker keeps the value, with all words remembered so far, for its next tasks.
+        encoder = WordEncoder.going_on(state.value)
         for batch in batches:
             for row, data, borders in text_groups(batch.column("text"), GROUP_BYTES):
                 ids, counts = encoder.encode(data, borders)
@@ -166,13 +206,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
     the file's number, its low bits the row in the file.
     ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in TOKENIZER_DIR.
     """
-    spark = docs.sparkSession
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        tokenizer = spark.sparkContext.broadcast(file.read())
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    state = docs.sparkSession.sparkContext.broadcast(vars(WordEncoder(tokenizer)))
     order = ["doc_id", F.xxhash64("text")]
     ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     (
-        ordered.mapInArrow(_encode(tokenizer, end_id), "doc_id bigint, token_ids array<int>")
+        ordered.mapInArrow(_encode(state, end_id), "doc_id bigint, token_ids array<int>")
+        .withColumn("n_tokens", F.size("token_ids").cast("long"))
         .withColumn("position", F.monotonically_increasing_id())
         .write.option("orc.bloom.filter.columns", "doc_id")
         .option("orc.create.index", "true")
@@ -182,7 +224,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("doc_id bigint, token_ids array<int>, position bigint").orc(path)
+    return spark.read.schema("doc_id bigint, token_ids array<int>, n_tokens bigint, position bigint").orc(path)
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,8 +248,10 @@ def token_file_index(tokens: DataFrame) -> DataFrame:
     files before it.
     """
     rows = tokens.mapInArrow(_checksums, "doc_id bigint, position bigint, n_tokens bigint, ids_crc32 bigint")
-    rows = rows.withColumn("file", F.shiftright("position", 33))
-    totals = rows.groupBy("file").agg(F.sum("n_tokens").alias("file_tokens"))
+    file = F.shiftright("position", 33).alias("file")
+    rows = rows.select("*", file)
+    # The stored counts spare reading all ids a second time.
+    totals = tokens.groupBy(file).agg(F.sum("n_tokens").alias("file_tokens"))
     files = Window.partitionBy(F.lit(0)).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select("file", F.coalesce(F.sum("file_tokens").over(files), F.lit(0)).alias("before"))
     inside = Window.partitionBy("file").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)

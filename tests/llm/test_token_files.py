@@ -44,3 +44,10 @@ def test_words_and_marks_give_the_ids_of_whole_texts():
 def test_empty_table(spark, tmp_path):
     write_token_files(spark.createDataFrame([], "doc_id bigint, text string"), str(tmp_path / "tokens"))
     assert token_file_index(read_token_files(spark, str(tmp_path / "tokens"))).count() == 0
+
+
+def test_words_with_accents_are_remembered_apart_from_their_marks():
+    encoder = WordEncoder(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    for _, data, borders in text_groups(pa.array(["été, été! été; où, où! où;"])):
+        encoder.encode(data, borders)
+    assert len(encoder.words) == 5
