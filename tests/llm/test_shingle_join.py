@@ -7,8 +7,10 @@ import tracemalloc
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from cobuy.llm import shingle_join
 from cobuy.llm.shingle_join import linked_matrix, most_common, near_duplicates, shared_counts, without_near_duplicates
 from cobuy.llm.tables import WorkTables
 
@@ -125,3 +127,10 @@ def test_counting_shared_shingles_needs_little_memory():
     tracemalloc.stop()
     assert found[3, 7] == len(np.intersect1d(sets[3], sets[7])) and found[5, 5] == 3000
     assert peak < 60_000_000
+
+
+def test_common_shingles_are_counted_across_texts_of_any_length(monkeypatch):
+    monkeypatch.setattr(shingle_join, "SHINGLES_AT_ONCE", 8)
+    texts = ["a b c", "b c d", " ".join(map(str, range(20))), "1 2 x", "c d", "d c d"]
+    counted = shingle_join._common_shingles(2)(iter([pa.record_batch({"text": texts})]))
+    assert [sorted(batch.column("n").to_pylist()) for batch in counted] == [[2], [], [2]]
